@@ -85,6 +85,18 @@ def round_row(x: Column) -> Column:
     return F.when(on_half & (e != 0), (y + F.signum(e) * 0.5) / 10).otherwise(F.rint(y) / 10)
 
 
+def round_row3(x: Column) -> Column:
+    """Round to 3 decimals from the exact value of the double ``x``, exact ties to even.
+
+    Same idea as :func:`round_row` with ``1000 = 1024 - 16 - 8``: every partial product is
+    a power-of-two multiple of ``x`` and every step of the error sum is exact.
+    """
+    y = x * 1000
+    e = -(((y - x * 1024) + x * 16) + x * 8)
+    on_half = F.abs(y - F.rint(y)) == 0.5
+    return F.when(on_half & (e != 0), (y + F.signum(e) * 0.5) / 1000).otherwise(F.rint(y) / 1000)
+
+
 def round_whole(x: Column) -> Column:
     """Round to a whole number from the exact double, exact ties to even."""
     return F.rint(x)

@@ -65,7 +65,7 @@ def with_achievement(rows: DataFrame) -> DataFrame:
 def analysed(obs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One analysed row per ``obs_id`` with the extra landed columns in ``keep``."""
     base = ["obs_id", "programme_id", "target", "achieved"]
-    rows = one_per_obs(obs, base + [c for c in keep if c not in base])
+    rows = one_per_obs(obs, list(dict.fromkeys(base + list(keep))))
     return with_achievement(rows)
 
 
