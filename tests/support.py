@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -35,8 +36,10 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_convert("UTC").isoformat() if v.tzinfo else v.isoformat()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
     try:
