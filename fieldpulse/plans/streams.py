@@ -79,10 +79,11 @@ def access_rate_limit_stream(
     output_dir: str | None = None,
     lateness: str = DEFAULT_LATENESS,
     trigger: str = "availableNow",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Admit or reject each request under per-address, per-kind sliding-window limits."""
     out = output_dir or new_run_dir(spark, "rate-limit")
-    requests = rate_limit_requests(read_table_stream(spark, tables_dir, "audit_logs"))
+    requests = rate_limit_requests(read_table_stream(spark, tables_dir, "audit_logs", files_per_batch))
     _run(od.decide_stream(requests, RATE_RULE, "created_at", lateness), f"{out}/decisions", f"{out}/checkpoint", trigger)
     return _rate_result(_decisions(spark, f"{out}/decisions"))
 
@@ -113,10 +114,11 @@ def suspicious_login_stream(
     output_dir: str | None = None,
     lateness: str = DEFAULT_LATENESS,
     trigger: str = "availableNow",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Flag logins under a minute after the account's previous one from another address."""
     out = output_dir or new_run_dir(spark, "suspicious-logins")
-    logins = _switch_input(read_table_stream(spark, tables_dir, "logins"))
+    logins = _switch_input(read_table_stream(spark, tables_dir, "logins", files_per_batch))
     _run(od.decide_stream(logins, SWITCH_RULE, "created_at", lateness), f"{out}/alerts", f"{out}/checkpoint", trigger)
     return _switch_result(_decisions(spark, f"{out}/alerts"))
 
@@ -141,10 +143,11 @@ def failed_login_lockout_stream(
     output_dir: str | None = None,
     lateness: str = DEFAULT_LATENESS,
     trigger: str = "availableNow",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Raise a lockout when an identifier reaches five failures within fifteen minutes."""
     out = output_dir or new_run_dir(spark, "lockouts")
-    failures = _lockout_input(read_table_stream(spark, tables_dir, "logins"))
+    failures = _lockout_input(read_table_stream(spark, tables_dir, "logins", files_per_batch))
     _run(od.decide_stream(failures, LOCKOUT_RULE, "created_at", lateness), f"{out}/alerts", f"{out}/checkpoint", trigger)
     return _lockout_result(_decisions(spark, f"{out}/alerts"))
 
@@ -179,7 +182,11 @@ def _monitor_batch(spark: SparkSession, out: str):
 
 
 def quality_monitor_stream(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trigger: str = "availableNow"
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    trigger: str = "availableNow",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Score each uploaded file as its rows arrive and keep its latest score.
 
@@ -187,7 +194,7 @@ def quality_monitor_stream(
     and appends one history row per touched file; the newest row per file is the result.
     """
     out = output_dir or new_run_dir(spark, "quality-monitor")
-    obs = read_table_stream(spark, tables_dir, "indicator_obs")
+    obs = read_table_stream(spark, tables_dir, "indicator_obs", files_per_batch)
     writer = obs.writeStream.foreachBatch(_monitor_batch(spark, out)).option(
         "checkpointLocation", f"{out}/checkpoint"
     )

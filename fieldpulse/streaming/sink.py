@@ -17,12 +17,19 @@ from fieldpulse.sources.tables import table_path
 from fieldpulse.sources.writes import read_if_exists
 
 
-def read_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A landed table as a file stream (schema taken from the table itself)."""
+def read_table_stream(
+    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A landed table as a file stream (schema taken from the table itself).
+
+    ``files_per_batch`` caps the files each micro-batch takes (all available by default).
+    """
     path = table_path(tables_dir, name)
     batch = spark.read.parquet(path)
     files = batch.inputFiles()
     reader = spark.readStream.schema(batch.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1]):
         # A single-file table: stream its folder, filtered to that file name.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
