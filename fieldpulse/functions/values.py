@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 # Cell texts that spreadsheet readers treat as an empty cell (exact match, no trimming).
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")
 
-# A plain decimal numeral: ASCII digits, optional sign, optional point, optional exponent.
-NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal numeral (ASCII digits, optional sign, optional point, optional
+# exponent) with white space allowed around it. It is matched on the untrimmed cell and
+# fails at the first character that cannot belong to a numeral, so long text is
+# rejected without being trimmed first.
+NUMERAL_PATTERN = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # Leading or trailing Unicode white space (tabs, newlines, no-break spaces included).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -43,16 +46,16 @@ def null_if_missing(c: Column | str) -> Column:
 
 def is_numeral(c: Column | str) -> Column:
     """True when the trimmed text is a plain decimal numeral; null stays null."""
-    return strip(c).rlike(NUMERAL_PATTERN)
+    return col_of(c).rlike(NUMERAL_PATTERN)
 
 
 def parse_numeral(c: Column | str) -> Column:
     """The value of a trimmed plain decimal numeral, else null.
 
-    The pattern guard matters: Spark's own cast accepts suffixes such as ``12d``.
+    The pattern guard matters: Spark's own cast accepts suffixes such as ``12d``. Only
+    cells that pass it are trimmed and cast.
     """
-    s = strip(c)
-    return F.when(s.rlike(NUMERAL_PATTERN), s.try_cast("double"))
+    return F.when(is_numeral(c), strip(c).try_cast("double"))
 
 
 def num(c: Column | str) -> Column:

@@ -4,11 +4,14 @@ Accounts take handles in (created_at, id) order: the base if still free, else th
 followed by the smallest number from 2 that is free. Every handle a base can produce
 keeps the base's *stem* (the base without trailing digits), so handles only ever clash
 within one stem. Accounts are grouped by stem and each group is resolved in order by a
-small pandas function; different stems run in parallel.
+pandas function over rows sorted by (stem, created_at, id); different stems run in
+parallel, and only the current stem's taken handles are held in memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,23 +31,26 @@ def handle_base(full_name, email):
     return F.substring(base, 1, 30)
 
 
-def _resolve(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values(["created_at", "id"], kind="mergesort")
-    taken: set[str] = set()
-    next_k: dict[str, int] = {}
-    handles = []
-    for base in group["base"]:
-        if base not in taken:
-            handle = base
-        else:
-            k = next_k.get(base, 2)
-            while f"{base}{k}" in taken:
-                k += 1
-            handle = f"{base}{k}"
-            next_k[base] = k + 1
-        taken.add(handle)
-        handles.append(handle)
-    return pd.DataFrame({"id": group["id"].to_numpy(), "handle": handles})
+def _resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    stem, taken, next_k = None, set(), {}
+    for pdf in batches:
+        handles = []
+        for row_stem, base in zip(pdf["stem"], pdf["base"]):
+            if row_stem != stem:
+                stem, taken, next_k = row_stem, set(), {}
+            if base not in taken:
+                handle = base
+            else:
+                # Handles are only ever added, so the smallest free number for a base
+                # never goes down; the search resumes where it last stopped.
+                k = next_k.get(base, 2)
+                while f"{base}{k}" in taken:
+                    k += 1
+                handle = f"{base}{k}"
+                next_k[base] = k + 1
+            taken.add(handle)
+            handles.append(handle)
+        yield pd.DataFrame({"id": pdf["id"].to_numpy(), "handle": handles})
 
 
 def unique_handles(app_users: DataFrame) -> DataFrame:
@@ -52,4 +58,5 @@ def unique_handles(app_users: DataFrame) -> DataFrame:
     rows = app_users.select(
         "id", "created_at", handle_base(F.col("full_name"), F.col("email")).alias("base")
     ).withColumn("stem", F.regexp_replace("base", "[0-9]+$", ""))
-    return rows.groupBy("stem").applyInPandas(_resolve, _OUT_SCHEMA)
+    ordered = rows.repartition("stem").sortWithinPartitions("stem", "created_at", "id")
+    return ordered.mapInPandas(_resolve, _OUT_SCHEMA)

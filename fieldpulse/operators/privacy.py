@@ -1,8 +1,8 @@
 """Personal-data screening of tables: column names, cell values and verdicts.
 
 Column-name rules run over a column catalogue (table, ordinal, column) derived from the
-tables' schemas. Cell-value rules run one aggregate per table: one ``count_if`` with a
-single alternation pattern per string column, over every row.
+tables' schemas. Cell-value rules run one aggregate per table: one ``count_if`` per
+string column, over every row, of cells one of whose words is a keyword.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql.types import StringType
 
 from fieldpulse.functions.rules import PII_ADVICE, PII_KEYWORDS, pii_risk
 
-# Any keyword as a whole word, case ignored, Unicode word characters.
-_KEYWORD_WORD = r"(?iU)\b(" + "|".join(PII_KEYWORDS) + r")\b"
+# Words are maximal runs of Unicode word characters (letters, digits, marks, '_').
+_NON_WORD = r"(?U)\W+"
 
 
 def column_catalogue(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -79,13 +79,25 @@ def pii_columns(catalogue: DataFrame) -> DataFrame:
     )
 
 
+def holds_keyword(c):
+    """True when the cell holds a keyword as a whole word, case ignored.
+
+    A keyword is itself made of word characters, so it occurs as a whole word exactly
+    when one of the cell's words equals it; splitting the lower-cased cell into words
+    and intersecting with the keyword list avoids a 47-way caseless regex alternation
+    tried at every position.
+    """
+    keywords = F.array(*[F.lit(k) for k in PII_KEYWORDS])
+    return F.coalesce(F.arrays_overlap(F.split(F.lower(c), _NON_WORD), keywords), F.lit(False))
+
+
 def value_matches(name: str, df: DataFrame) -> DataFrame | None:
     """Cells per string column holding a keyword as a whole word, one pass over ``df``."""
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     if not strings:
         return None
     counts = df.agg(
-        *[F.count_if(F.col(f"`{c}`").rlike(_KEYWORD_WORD)).alias(f"c{i}") for i, c in enumerate(strings)]
+        *[F.count_if(holds_keyword(F.col(f"`{c}`"))).alias(f"c{i}") for i, c in enumerate(strings)]
     )
     long = counts.select(
         F.explode(

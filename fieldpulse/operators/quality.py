@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldpulse.functions.values import is_missing, is_numeral, null_if_missing, ratio, round_row3
 from fieldpulse.operators.indicators import one_per_obs
+from fieldpulse.sources.tables import spread
 
 # The columns of an uploaded indicator file, in file order.
 FILE_COLUMNS = (
@@ -61,7 +62,7 @@ def fingerprint_rows(
     for i, c in enumerate(columns):
         flags[f"_v{i}"] = (~is_missing(c)).cast("int")
         flags[f"_t{i}"] = ((~is_missing(c)) & ~F.coalesce(is_numeral(c), F.lit(False))).cast("int")
-    return obs.select(
+    return spread(obs.select("obs_id", file_col, *keep, *columns)).select(
         "obs_id",
         file_col,
         *keep,

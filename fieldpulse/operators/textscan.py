@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpulse.functions.rules import RISKY_RULES, SECRET_RULES, SENSITIVE_TEXT_RULES, SKIPPED_SOURCES
+from fieldpulse.sources.tables import spread
 
 # (?d): only '\n' ends a line for '.', as in the rule definitions.
 _CASELESS = "(?iUd)"
@@ -42,7 +43,7 @@ def texts_from(documents: DataFrame | None = None, audit_logs: DataFrame | None
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return spread(out)
 
 
 def _scan(texts: DataFrame, rules, flags: str) -> DataFrame:

@@ -162,13 +162,16 @@ FILE_BUCKETS = 64
 def _monitor_batch(spark: SparkSession, out: str):
     rows_table, history_table = f"{out}/file_rows", f"{out}/history"
 
+    bucket = F.pmod(F.xxhash64("source_file"), F.lit(FILE_BUCKETS))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        narrow = q.fingerprint_rows(batch, keep=["programme_id", "uploaded_at"]).withColumn(
-            "file_bucket", F.pmod(F.xxhash64("source_file"), F.lit(FILE_BUCKETS))
-        )
-        write_batch(spark, narrow, rows_table, batch_id)
+        narrow = q.fingerprint_rows(batch, keep=["programme_id", "uploaded_at"]).withColumn("file_bucket", bucket)
+        write_batch(spark, narrow, rows_table, batch_id, partition_by=["file_bucket"])
         touched = batch.select("source_file").distinct()
-        rows = read_committed(spark, rows_table).drop("batch_id")
+        # At most FILE_BUCKETS small values: the buckets to read back, so the rows of
+        # untouched files are pruned at the scan.
+        buckets = [r[0] for r in touched.select(bucket).distinct().collect()]
+        rows = read_committed(spark, rows_table).filter(F.col("file_bucket").isin(buckets)).drop("batch_id")
         # Every row of a touched file, whichever batch brought it; copies count once.
         file_rows = rows.join(touched, "source_file", "left_semi").distinct()
         scores = q.service_score(q.stats_from_rows(file_rows))

@@ -36,3 +36,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, tables_dir: str, names) -> dict[str, DataFrame]:
     return {n: read_table(spark, tables_dir, n) for n in names}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work at least one partition per core.
+
+    A scan yields one partition per file split; a small landed extract written as a
+    single row group is then scanned, and its per-row regex or hashing work done, by one
+    task. When the input has fewer partitions than the session's default parallelism it
+    is spread round-robin first; a large table already has more partitions than cores
+    and is left as it is, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

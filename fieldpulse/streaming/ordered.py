@@ -10,7 +10,7 @@ again; the newest decision per event id is the result. The watermark (the allowe
 lateness) bounds the buffer: events older than the watermark minus the rule's
 look-back can no longer influence any decision and are dropped from state.
 
-The batch form runs the same decision function per key with ``applyInPandas``.
+The batch form runs the same decision functions over rows sorted by key and time.
 """
 
 from __future__ import annotations
@@ -107,14 +107,47 @@ def _stream_fn(rule: OrderedRule):
     return fn
 
 
-def _batch_fn(rule: OrderedRule):
-    def fn(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        merged = _merge(rule, key, pdf, None)
-        if merged is None:
-            return _empty_out(rule.keys)
-        (ts, ids, s, d, n), start, _ = merged
-        rule.decide(key, ts, s, d, n, 0)
-        return _frame(key, rule.keys, ts, ids, s, d, n, range(len(ts)))
+def _sorted_fn(rule: OrderedRule, key_count: int):
+    """Decide rows that arrive sorted by (key, time, id), one Arrow batch at a time.
+
+    Only the current key's look-back rows are kept between batches, so memory stays
+    bounded by the rule's window even for a key with a very large share of events.
+    """
+
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, buf = None, ([], [], [], [], [])
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = list(zip(*[pdf[k] for k in rule.keys])) if key_count > 1 else list(zip(pdf[rule.keys[0]]))
+            texts = pdf[rule.text_column].tolist() if rule.text_column else [None] * len(pdf)
+            out = []
+            start = 0
+            while start < len(pdf):
+                key = keys[start]
+                end = start
+                while end < len(pdf) and keys[end] == key:
+                    end += 1
+                if key != current:
+                    current, buf = key, ([], [], [], [], [])
+                ts, ids, s, d, n = (list(x) for x in buf)
+                first = len(ts)
+                ts += [int(t) for t in pdf["ts"].iloc[start:end]]
+                ids += [int(i) for i in pdf["id"].iloc[start:end]]
+                s += texts[start:end]
+                d += [False] * (end - start)
+                n += [0] * (end - start)
+                rule.decide(key, ts, s, d, n, first)
+                out.append(_frame(key, rule.keys, ts, ids, s, d, n, range(first, len(ts))))
+                newest = ts[-1]
+                keep = [p for p, t in enumerate(ts) if t > newest - rule.lookback_us]
+                # Keep the last row too: a rule that looks at the previous event needs it.
+                if not keep or keep[0] > len(ts) - 1:
+                    keep = [len(ts) - 1]
+                buf = tuple([x[p] for p in range(min(keep[0], len(ts) - 1), len(ts))] for x in (ts, ids, s, d, n))
+                start = end
+            if out:
+                yield pd.concat(out, ignore_index=True)
 
     return fn
 
@@ -148,10 +181,14 @@ def decide_stream(events: DataFrame, rule: OrderedRule, time_col: str, lateness:
 
 
 def decide_batch(events: DataFrame, rule: OrderedRule, time_col: str) -> DataFrame:
-    """The same decisions over a whole table in one pass."""
-    return _prepare(events, rule, time_col).groupBy(*rule.keys).applyInPandas(
-        _batch_fn(rule), _out_schema(events, rule.keys)
-    )
+    """The same decisions over a whole table in one pass.
+
+    Rows are hash-partitioned by key and sorted by (key, time, id) within partitions,
+    then decided in order by ``mapInPandas``; replayed copies of an id count once.
+    """
+    prepared = _prepare(events, rule, time_col).drop(time_col).distinct()
+    ordered = prepared.repartition(*rule.keys).sortWithinPartitions(*rule.keys, "ts", "id")
+    return ordered.mapInPandas(_sorted_fn(rule, len(rule.keys)), _out_schema(events, rule.keys))
 
 
 # --- decision functions -------------------------------------------------------------

@@ -43,12 +43,17 @@ def committed(spark: SparkSession, table: str, batch_id: int) -> bool:
     return commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
-def write_batch(spark: SparkSession, df: DataFrame, table: str, batch_id: int) -> bool:
+def write_batch(
+    spark: SparkSession, df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None
+) -> bool:
     """Write one micro-batch's rows once; False when the batch was already committed."""
     if committed(spark, table, batch_id):
         return False
     attempt = uuid.uuid4().hex[:12]
-    df.write.mode("errorifexists").parquet(f"{table}/batch_id={batch_id}/attempt={attempt}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table}/batch_id={batch_id}/attempt={attempt}")
     spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string").write.mode(
         "append"
     ).parquet(f"{table}_commits")

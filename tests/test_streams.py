@@ -102,3 +102,15 @@ def test_quality_monitor_stream_equals_batch_scores(spark, sf001):
     batch = q.file_scores(obs)
     cols = ["source_file", "rows_before", "completeness", "uniqueness", "quality_score", "quality_grade", "scored_at", "band"]
     _same(streamed, batch, cols)
+
+
+def test_batch_forms_equal_replay_and_window_forms(spark, sf001):
+    requests_table = spark.read.parquet(f"{sf001}/audit_logs.parquet")
+    requests = st.rate_limit_requests(requests_table)
+    expected = _admit_by_hand([r.asDict() for r in requests.collect()], st.RATE_LIMITS)
+    got = {r["id"]: r["admitted"] for r in st.rate_limit_batch(requests_table).collect()}
+    assert got == expected
+    logins = spark.read.parquet(f"{sf001}/logins.parquet")
+    _same(st.lockout_batch(logins), ac.lockouts(logins), ["id", "identifier", "created_at", "failures_in_window"])
+    cols = ["id", "user_id", "created_at", "ip_address", "previous_ip", "seconds_since_previous"]
+    _same(st.suspicious_login_batch(logins), ac.suspicious_logins(logins), cols)
