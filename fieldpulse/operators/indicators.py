@@ -94,15 +94,17 @@ def _group_pct(total_target, total_achieved):
     return F.when(total_target != 0, round_agg(ratio(total_achieved, total_target) * 100))
 
 
-def _rollup(
-    obs: DataFrame,
+def rollup_rows(
+    rows: DataFrame,
     keys: Sequence[str],
     by: Sequence[str],
     with_count: bool,
     with_status: bool,
 ) -> DataFrame:
-    needed = list(by) + list(keys) + ["target", "achieved"] + (["indicator_name"] if with_count else [])
-    rows = with_achievement(one_per_obs(obs, needed))
+    """Group analysed rows (one per obs_id, coerced measures) by ``by`` and ``keys``.
+
+    Rows whose key cell is missing belong to no group; a null key counts as missing.
+    """
     for k in keys:
         rows = rows.filter(~is_missing(k))
     aggs = [
@@ -121,6 +123,39 @@ def _rollup(
     return out
 
 
+def _rollup(
+    obs: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str],
+    with_count: bool,
+    with_status: bool,
+) -> DataFrame:
+    needed = list(by) + list(keys) + ["target", "achieved"] + (["indicator_name"] if with_count else [])
+    rows = with_achievement(one_per_obs(obs, needed))
+    return rollup_rows(rows, keys, by, with_count, with_status)
+
+
+SECTOR_COLUMNS = ("sector", "total_target", "total_achieved", "indicators", "pct_achievement", "status")
+PERIOD_COLUMNS = ("reporting_period", "total_target", "total_achieved", "pct_achievement")
+LOCATION_COLUMNS = ("location", "total_target", "total_achieved", "indicators", "pct_achievement")
+PERFORMER_COLUMNS = ("rank", "obs_id", "indicator_name", "sector", "pct_achievement", "status")
+
+
+def summaries_from_rows(rows: DataFrame, by: Sequence[str] = ("programme_id",)) -> dict[str, DataFrame]:
+    """Sector, period, location and overall summaries and top and bottom three
+    performers from analysed rows that carry sector, reporting_period, location and
+    indicator_name with missing cells as null."""
+    pct = F.col("pct_achievement")
+    return {
+        "sector_summary": rollup_rows(rows, ["sector"], by, True, True).select(*by, *SECTOR_COLUMNS),
+        "period_summary": rollup_rows(rows, ["reporting_period"], by, False, False).select(*by, *PERIOD_COLUMNS),
+        "location_summary": rollup_rows(rows, ["location"], by, True, False).select(*by, *LOCATION_COLUMNS),
+        "overall_summary": overall_from_analysed(rows, by),
+        "top_performers": _ranked(rows, by, [pct.desc(), F.col("obs_id").asc()], 3).select(*by, *PERFORMER_COLUMNS),
+        "bottom_performers": _ranked(rows, by, [pct.asc(), F.col("obs_id").asc()], 3).select(*by, *PERFORMER_COLUMNS),
+    }
+
+
 def sector_summary(obs: DataFrame, by: Sequence[str] = ("programme_id",)) -> DataFrame:
     """Per sector: totals, named-indicator count, percent as a ratio of sums, status."""
     return _rollup(obs, ["sector"], by, with_count=True, with_status=True).select(

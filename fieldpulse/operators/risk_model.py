@@ -11,6 +11,7 @@ high accuracy is expected and says nothing about forecasting.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
@@ -91,16 +92,28 @@ def build_pipeline(seed: int = 42, trees: int = 100, depth: int = 5) -> Pipeline
 
 
 def train(obs: DataFrame, model_path: str, seed: int = 42) -> tuple[PipelineModel, DataFrame]:
-    """Fit and save the pipeline; return it with the scored test rows."""
-    data = model_input(obs).withColumn("_test", split_flag())
-    n = data.count()
-    if n < MIN_ROWS:
-        raise ValueError(f"the risk model needs at least {MIN_ROWS} indicator rows, got {n}")
-    train_rows = class_weights(data.filter(~F.col("_test")))
-    model = build_pipeline(seed).fit(train_rows)
+    """Fit and save the pipeline; return it with the scored test rows.
+
+    The model inputs are persisted (memory, spilling to disk) for the fit: the row
+    check, the two indexers and the forest each pass over them, and without it every
+    pass would deduplicate and coerce the landed rows again.
+    """
+    data = model_input(obs).withColumn("_test", split_flag()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = data.count()
+        if total < MIN_ROWS:
+            raise ValueError(f"the risk model needs at least {MIN_ROWS} indicator rows, got {total}")
+        model = build_pipeline(seed).fit(class_weights(data.filter(~F.col("_test"))))
+    finally:
+        data.unpersist()
     model.save(model_path)
-    scored_test = model.transform(data.filter(F.col("_test")))
-    return model, scored_test
+    return model, held_out_predictions(model, obs)
+
+
+def held_out_predictions(model: PipelineModel, obs: DataFrame) -> DataFrame:
+    """The held-out rows of the split, scored by ``model``."""
+    data = model_input(obs).filter(split_flag())
+    return model.transform(data)
 
 
 def training_report(data: DataFrame, scored_test: DataFrame) -> DataFrame:

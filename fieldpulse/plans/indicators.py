@@ -64,23 +64,32 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     return ind.preview(_obs(spark, tables_dir), n)
 
 
+MONITORING_COLUMNS = (
+    "obs_id",
+    "programme_id",
+    "indicator_name",
+    "sector",
+    "target",
+    "achieved",
+    "variance",
+    "pct_achievement",
+    "status",
+    "risk_score",
+    "risk_level",
+)
+
+
 def monitoring_rows(obs: DataFrame) -> DataFrame:
-    """Analysed indicator rows with their rule-based risk."""
-    rows = ind.analysed(obs, keep=["indicator_name", "sector"])
+    """Analysed indicator rows with their rule-based risk; missing cells are null.
+
+    Period and location are kept as well, so every summary can be built from these rows.
+    """
+    rows = ind.analysed(obs, keep=["indicator_name", "sector", "reporting_period", "location"])
     rows = risk.with_rule_risk(rows)
     return rows.select(
-        "obs_id",
-        "programme_id",
-        null_if_missing("indicator_name").alias("indicator_name"),
-        null_if_missing("sector").alias("sector"),
-        "target",
-        "achieved",
-        "variance",
-        "pct_achievement",
-        "status",
-        "risk_score",
-        "risk_level",
-    )
+        *MONITORING_COLUMNS,
+        *[null_if_missing(c).alias(c) for c in ("reporting_period", "location")],
+    ).withColumns({c: null_if_missing(c) for c in ("indicator_name", "sector")})
 
 
 def indicator_monitoring_run(
@@ -88,35 +97,16 @@ def indicator_monitoring_run(
 ) -> DataFrame:
     """Analyse every indicator row and write the analysis tables.
 
-    Writes the analysed rows partitioned by ``programme_id`` and, per programme, the
-    sector, period, location and overall summaries and the top and bottom three
-    performers. Returns the analysed rows read back from the written table.
+    The analysed rows are written once, partitioned by ``programme_id``; the sector,
+    period, location and overall summaries and the top and bottom three performers per
+    programme are then computed from that narrow table instead of deduplicating and
+    coercing the landed rows again for each of them. Returns the analysed rows.
     """
     out = output_dir or new_run_dir(spark, "indicator-monitoring")
-    obs = _obs(spark, tables_dir)
     rows_path = f"{out}/analysed_rows"
-    monitoring_rows(obs).write.mode("errorifexists").partitionBy("programme_id").parquet(rows_path)
-    tables = {
-        "sector_summary": ind.sector_summary(obs),
-        "period_summary": ind.period_summary(obs),
-        "location_summary": ind.location_summary(obs),
-        "overall_summary": ind.overall_summary(obs),
-        "top_performers": ind.top_performers(obs, 3),
-        "bottom_performers": ind.bottom_performers(obs, 3),
-    }
-    for name, df in tables.items():
+    rows = monitoring_rows(_obs(spark, tables_dir))
+    rows.hint("rebalance", "programme_id").write.mode("errorifexists").partitionBy("programme_id").parquet(rows_path)
+    written = spark.read.parquet(rows_path).withColumn("programme_id", F.col("programme_id").cast("bigint"))
+    for name, df in ind.summaries_from_rows(written).items():
         df.write.mode("errorifexists").parquet(f"{out}/{name}")
-    written = spark.read.parquet(rows_path)
-    return written.select(
-        "obs_id",
-        F.col("programme_id").cast("bigint").alias("programme_id"),
-        "indicator_name",
-        "sector",
-        "target",
-        "achieved",
-        "variance",
-        "pct_achievement",
-        "status",
-        "risk_score",
-        "risk_level",
-    )
+    return written.select(*MONITORING_COLUMNS)
