@@ -208,6 +208,18 @@ def one_per_id(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     return events.select("id", *[c for c in columns if c != "id"]).distinct()
 
 
+def one_per_id_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop replayed copies inside the (key, bucket) partitions the window rules use.
+
+    Copies share their id and every column, so they land in the same (key, bucket)
+    partition; numbering rows per id there reuses that exchange instead of shuffling the
+    whole table once more by id.
+    """
+    w = Window.partitionBy(*keys, "_bucket", "id").orderBy("id")
+    placed = rows.repartition(*keys, "_bucket")
+    return placed.withColumn("_copy_no", F.row_number().over(w)).filter(F.col("_copy_no") == 1).drop("_copy_no")
+
+
 def with_halo(
     rows: DataFrame, ts: str, bucket_seconds: int, halo_seconds: int
 ) -> DataFrame:
@@ -241,8 +253,8 @@ def trailing_attempts(
     Earlier means before in (created_at, id) order with created_at > t - window; equal
     times with a smaller id count.
     """
-    rows = one_per_id(logins, ["identifier", "created_at"])
-    rows = with_halo(rows, "created_at", bucket_seconds, window_seconds)
+    rows = logins.select("id", "identifier", "created_at")
+    rows = one_per_id_within(with_halo(rows, "created_at", bucket_seconds, window_seconds), ["identifier"])
     rows = rows.withColumn("_us", F.unix_micros("created_at"))
     part = ["identifier", "_bucket"]
     in_range = F.count(F.lit(1)).over(
@@ -271,8 +283,8 @@ def suspicious_logins(
     A previous attempt more than ``gap_seconds`` back never flags, so a halo of that
     length is enough look-back.
     """
-    rows = one_per_id(logins, ["user_id", "created_at", "ip_address"]).filter(F.col("user_id").isNotNull())
-    rows = with_halo(rows, "created_at", bucket_seconds, gap_seconds)
+    rows = logins.select("id", "user_id", "created_at", "ip_address").filter(F.col("user_id").isNotNull())
+    rows = one_per_id_within(with_halo(rows, "created_at", bucket_seconds, gap_seconds), ["user_id"])
     w = Window.partitionBy("user_id", "_bucket").orderBy("created_at", "id")
     prev_ts = F.lag("created_at").over(w)
     prev_ip = F.lag("ip_address").over(w)
@@ -296,8 +308,8 @@ def lockouts(
     bucket_seconds: int = 86400,
 ) -> DataFrame:
     """Failures that bring an identifier to ``failures`` within (t - window, t]."""
-    rows = one_per_id(logins, ["identifier", "created_at", "successful"]).filter(~F.col("successful"))
-    rows = with_halo(rows, "created_at", bucket_seconds, window_seconds)
+    rows = logins.select("id", "identifier", "created_at", "successful").filter(~F.col("successful"))
+    rows = one_per_id_within(with_halo(rows, "created_at", bucket_seconds, window_seconds), ["identifier"])
     rows = rows.withColumn("_us", F.unix_micros("created_at"))
     part = ["identifier", "_bucket"]
     # Failures in (t - window, t]: everything in the range frame, minus equal-time rows
