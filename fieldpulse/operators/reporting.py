@@ -32,6 +32,40 @@ def _text_or_nan(c: str):
     return F.when(is_missing(c), F.lit("nan")).otherwise(F.col(c))
 
 
+# DuckDB statement for the figures of programme_content (every column but the brief),
+# over a table set registered as views; used as a test oracle.
+REPORT_FIGURES_SQL = r"""
+WITH analysed AS (
+    SELECT *, achieved - target AS variance,
+        CASE WHEN target > 0 THEN CASE WHEN abs((achieved / target * 100) * 10 - round_even((achieved / target * 100) * 10, 0)) = 0.5 AND ((achieved / target * 100) * 2 - ((achieved / target * 100) * 10 - (achieved / target * 100) * 8)) <> 0 THEN ((achieved / target * 100) * 10 + sign((achieved / target * 100) * 2 - ((achieved / target * 100) * 10 - (achieved / target * 100) * 8)) * 0.5) / 10 ELSE round_even((achieved / target * 100) * 10, 0) / 10 END ELSE 0.0 END AS pct_achievement
+    FROM (
+        SELECT obs_id, programme_id, source_file, row_no, indicator_name, sector, reporting_period, location,
+            COALESCE(CASE WHEN regexp_full_match(regexp_replace(target, '^[\s\x0b\x85\p{Z}]+|[\s\x0b\x85\p{Z}]+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(target, '^[\s\x0b\x85\p{Z}]+|[\s\x0b\x85\p{Z}]+$', '', 'g') AS DOUBLE) END, 0.0) AS target, COALESCE(CASE WHEN regexp_full_match(regexp_replace(achieved, '^[\s\x0b\x85\p{Z}]+|[\s\x0b\x85\p{Z}]+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(achieved, '^[\s\x0b\x85\p{Z}]+|[\s\x0b\x85\p{Z}]+$', '', 'g') AS DOUBLE) END, 0.0) AS achieved
+        FROM (SELECT DISTINCT * FROM indicator_obs)
+    )
+), rows AS (
+    SELECT *, CASE WHEN pct_achievement >= 100 THEN 'Met/Exceeded' WHEN pct_achievement >= 80 THEN 'On Track' ELSE 'Off Track' END AS status,
+        CASE WHEN target > 0 THEN achieved / target ELSE 0.0 END AS rate
+    FROM analysed
+), figures AS (
+    SELECT programme_id, CAST(COUNT(*) AS BIGINT) AS indicators,
+        CAST(COUNT(*) FILTER (WHERE status = 'Met/Exceeded') AS BIGINT) AS met,
+        CAST(COUNT(*) FILTER (WHERE status = 'On Track') AS BIGINT) AS on_track,
+        CAST(COUNT(*) FILTER (WHERE status = 'Off Track') AS BIGINT) AS off_track,
+        SUM(target) AS total_target, SUM(achieved) AS total_achieved,
+        CAST(COUNT(*) FILTER (WHERE rate < 0.5) AS BIGINT) AS high_risk
+    FROM rows GROUP BY programme_id
+), firsts AS (
+    SELECT programme_id, list(CASE WHEN NOT (indicator_name IS NULL OR indicator_name IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')) THEN indicator_name END ORDER BY source_file, row_no, obs_id) AS names
+    FROM rows GROUP BY programme_id
+)
+SELECT programme_id, indicators, met, on_track, off_track, total_target, total_achieved,
+    CASE WHEN total_target > 0 THEN round_even((total_achieved / total_target * 100) * 10, 0) / 10 ELSE 0.0 END AS overall_pct,
+    high_risk, list_slice(names, 1, 10) AS first_indicators
+FROM figures JOIN firsts USING (programme_id)
+"""
+
+
 def report_rows(obs: DataFrame) -> DataFrame:
     """Display rows of the indicator performance table, formatted for print."""
     rows = ind.analysed(obs, keep=["indicator_name", "sector"])
