@@ -203,6 +203,21 @@ def lifecycle_status(app_users: DataFrame) -> DataFrame:
     return app_users.select("id", status.alias("status"))
 
 
+def invitation_status(invitations: DataFrame, as_of: str = "2026-07-01 00:00:00") -> DataFrame:
+    """Used, else Expired (expiry before ``as_of``), else Active; an unreadable expiry
+    text counts as not expired."""
+    t = utc_timestamp(as_of)
+    expiry = F.col("expires_at")
+    if dict(invitations.dtypes).get("expires_at") == "string":
+        expiry = F.try_to_timestamp(expiry)
+    status = (
+        F.when(F.coalesce(F.col("used"), F.lit(False)), "Used")
+        .when(F.coalesce(expiry < t, F.lit(False)), "Expired")
+        .otherwise("Active")
+    )
+    return invitations.withColumn("status", status)
+
+
 def one_per_id(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replayed copies share an id and are equal; keep one after projecting."""
     return events.select("id", *[c for c in columns if c != "id"]).distinct()

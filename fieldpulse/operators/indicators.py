@@ -100,13 +100,18 @@ def rollup_rows(
     by: Sequence[str],
     with_count: bool,
     with_status: bool,
+    keep_null_keys: bool = False,
 ) -> DataFrame:
     """Group analysed rows (one per obs_id, coerced measures) by ``by`` and ``keys``.
 
     Rows whose key cell is missing belong to no group; a null key counts as missing.
+    With ``keep_null_keys`` they form one group per key with the key null instead.
     """
     for k in keys:
-        rows = rows.filter(~is_missing(k))
+        if keep_null_keys:
+            rows = rows.withColumn(k, F.when(~is_missing(k), F.col(k)))
+        else:
+            rows = rows.filter(~is_missing(k))
     aggs = [
         F.sum("target").alias("total_target"),
         F.sum("achieved").alias("total_achieved"),
@@ -129,10 +134,11 @@ def _rollup(
     by: Sequence[str],
     with_count: bool,
     with_status: bool,
+    keep_null_keys: bool = False,
 ) -> DataFrame:
     needed = list(by) + list(keys) + ["target", "achieved"] + (["indicator_name"] if with_count else [])
     rows = with_achievement(one_per_obs(obs, needed))
-    return rollup_rows(rows, keys, by, with_count, with_status)
+    return rollup_rows(rows, keys, by, with_count, with_status, keep_null_keys)
 
 
 SECTOR_COLUMNS = ("sector", "total_target", "total_achieved", "indicators", "pct_achievement", "status")
@@ -156,23 +162,29 @@ def summaries_from_rows(rows: DataFrame, by: Sequence[str] = ("programme_id",))
     }
 
 
-def sector_summary(obs: DataFrame, by: Sequence[str] = ("programme_id",)) -> DataFrame:
+def sector_summary(
+    obs: DataFrame, by: Sequence[str] = ("programme_id",), keep_null_keys: bool = False
+) -> DataFrame:
     """Per sector: totals, named-indicator count, percent as a ratio of sums, status."""
-    return _rollup(obs, ["sector"], by, with_count=True, with_status=True).select(
+    return _rollup(obs, ["sector"], by, with_count=True, with_status=True, keep_null_keys=keep_null_keys).select(
         *by, "sector", "total_target", "total_achieved", "indicators", "pct_achievement", "status"
     )
 
 
-def period_summary(obs: DataFrame, by: Sequence[str] = ("programme_id",)) -> DataFrame:
+def period_summary(
+    obs: DataFrame, by: Sequence[str] = ("programme_id",), keep_null_keys: bool = False
+) -> DataFrame:
     """Per reporting period (exact text): totals and percent."""
-    return _rollup(obs, ["reporting_period"], by, with_count=False, with_status=False).select(
+    return _rollup(obs, ["reporting_period"], by, False, False, keep_null_keys).select(
         *by, "reporting_period", "total_target", "total_achieved", "pct_achievement"
     )
 
 
-def location_summary(obs: DataFrame, by: Sequence[str] = ("programme_id",)) -> DataFrame:
+def location_summary(
+    obs: DataFrame, by: Sequence[str] = ("programme_id",), keep_null_keys: bool = False
+) -> DataFrame:
     """Per location (exact text): totals, named-indicator count and percent."""
-    return _rollup(obs, ["location"], by, with_count=True, with_status=False).select(
+    return _rollup(obs, ["location"], by, True, False, keep_null_keys).select(
         *by, "location", "total_target", "total_achieved", "indicators", "pct_achievement"
     )
 

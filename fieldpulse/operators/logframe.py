@@ -73,3 +73,15 @@ def ordered_listing(logframes: DataFrame) -> DataFrame:
         "end_date",
         "created_at",
     )
+
+
+def erase_logframes(logframes: DataFrame, entries: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Frameworks without the given ids, and entries without those frameworks' entries.
+
+    Deleting one entry leaves its children, as the frameworks do: ``parent_id`` is not
+    followed.
+    """
+    gone = ids.select(F.col("id").alias("_gone")).distinct()
+    kept_frames = logframes.join(gone, logframes["id"] == gone["_gone"], "left_anti")
+    kept_entries = entries.join(gone, entries["logframe_id"] == gone["_gone"], "left_anti")
+    return kept_frames, kept_entries

@@ -64,10 +64,25 @@ def advice(risk_col):
     )
 
 
-def pii_columns(catalogue: DataFrame) -> DataFrame:
-    """Columns whose normalised name holds a keyword: first keyword, risk, advice."""
+def riskiest_keyword(name_col):
+    """The keyword of highest risk that is a substring of the name (list order breaks ties)."""
+    ordered = [k for level in ("High", "Medium", "Low") for k in PII_KEYWORDS if pii_risk(k) == level]
+    out = F.lit(None).cast("string")
+    for k in reversed(ordered):
+        out = F.when(name_col.contains(k), F.lit(k)).otherwise(out)
+    return out
+
+
+def pii_columns(catalogue: DataFrame, match: str = "first") -> DataFrame:
+    """Columns whose normalised name holds a keyword: matched keyword, risk, advice.
+
+    ``match='first'`` takes the first keyword in list order (so ``national_id`` matches
+    ``id`` and is rated Low); ``match='highest_risk'`` takes the riskiest keyword found,
+    which is the safer choice for real screening.
+    """
+    pick = first_keyword if match == "first" else riskiest_keyword
     flagged = catalogue.withColumn(
-        "matched_keyword", first_keyword(normalised_name(F.col("column_name")))
+        "matched_keyword", pick(normalised_name(F.col("column_name")))
     ).filter(F.col("matched_keyword").isNotNull())
     flagged = flagged.withColumn("risk_level", keyword_risk(F.col("matched_keyword")))
     return flagged.select(

@@ -65,6 +65,12 @@ def file_manifest(obs: DataFrame, cell_columns) -> DataFrame:
     return rows.groupBy("source_file").agg(F.sum(size.cast("bigint")).alias("length"))
 
 
+def folder_manifest(spark, path: str) -> DataFrame:
+    """Every file under ``path`` with its size in bytes, without reading the contents."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.select(F.col("path").alias("source_file"), F.col("length").cast("bigint").alias("length"))
+
+
 def safe_name(path):
     """Last path segment without '../', '..\\' or NUL, restricted to [a-zA-Z0-9_.-]."""
     cleaned = F.replace(F.replace(F.replace(path, F.lit("../"), F.lit("")), F.lit("..\\"), F.lit("")), F.lit("\x00"), F.lit(""))

@@ -119,3 +119,34 @@ def survey_questions(pages: DataFrame) -> DataFrame:
     )
     found = subs.select("form_uid", F.explode(answered).alias("q")).distinct()
     return found.select("form_uid", "q.ordinal", "q.name", "q.label", "q.type")
+
+
+def forms_from_assets(assets: DataFrame) -> DataFrame:
+    """Survey forms of an account from a landed asset listing page (``results`` array):
+    assets of type survey with uid, name, submission count (0 when absent) and modified
+    date ('' when absent)."""
+    items = assets.select(F.explode("results").alias("a"))
+    return items.filter(F.col("a.asset_type") == "survey").select(
+        F.col("a.uid").alias("uid"),
+        F.col("a.name").alias("name"),
+        F.coalesce(F.col("a.deployment__submission_count"), F.lit(0)).cast("bigint").alias("submission_count"),
+        F.coalesce(F.col("a.date_modified"), F.lit("")).alias("date_modified"),
+    )
+
+
+# Survey items that are structure, not questions.
+NON_QUESTIONS = ("begin_group", "end_group", "note")
+
+
+def questions_from_form(forms: DataFrame) -> DataFrame:
+    """Questions of landed form definitions (``content.survey`` items): position, name,
+    first label and type, skipping group markers and notes."""
+    items = forms.select("*", F.posexplode("content.survey").alias("position", "q"))
+    keep = ~F.coalesce(F.col("q.type").isin(*NON_QUESTIONS), F.lit(False))
+    return items.filter(keep).select(
+        *[c for c in forms.columns if c != "content"],
+        "position",
+        F.col("q.name").alias("name"),
+        F.try_element_at(F.col("q.label"), F.lit(1)).alias("label"),
+        F.col("q.type").alias("type"),
+    )

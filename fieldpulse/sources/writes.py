@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -44,3 +46,35 @@ def append_new(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def conform(rows: DataFrame, schema: StructType, defaults: dict | None = None) -> DataFrame:
+    """Rows in the column order and types of ``schema``.
+
+    Columns the rows lack, and nulls in columns with a default, take the default (null
+    without one); values are cast with ``try_cast``, so an unreadable value becomes null
+    instead of failing the batch.
+    """
+    defaults = defaults or {}
+    present = set(rows.columns)
+    cols = []
+    for field in schema.fields:
+        value = F.col(f"`{field.name}`").try_cast(field.dataType) if field.name in present else F.lit(None).cast(field.dataType)
+        if field.name in defaults:
+            value = F.coalesce(value, F.lit(defaults[field.name]).cast(field.dataType))
+        cols.append(value.alias(field.name))
+    return rows.select(*cols)
+
+
+def append_records(
+    spark: SparkSession,
+    rows: DataFrame,
+    path: str,
+    schema: StructType,
+    key: str | Sequence[str],
+    defaults: dict | None = None,
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Typed insert: conform the rows to the table's schema with its defaults and append
+    the keys that are not yet stored."""
+    append_new(spark, conform(rows, schema, defaults), path, key, partition_by)
