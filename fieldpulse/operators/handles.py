@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpulse.functions.values import strip
+from fieldpulse.session import ensure_on_executors
 
 _OUT_SCHEMA = "id long, handle string"
 
@@ -58,5 +59,6 @@ def unique_handles(app_users: DataFrame) -> DataFrame:
     rows = app_users.select(
         "id", "created_at", handle_base(F.col("full_name"), F.col("email")).alias("base")
     ).withColumn("stem", F.regexp_replace("base", "[0-9]+$", ""))
+    ensure_on_executors(app_users.sparkSession)
     ordered = rows.repartition("stem").sortWithinPartitions("stem", "created_at", "id")
     return ordered.mapInPandas(_resolve, _OUT_SCHEMA)

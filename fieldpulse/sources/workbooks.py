@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fieldpulse.session import ensure_on_executors
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
@@ -105,6 +107,7 @@ def read_workbooks(spark: SparkSession, path: str, columns: list[str]) -> DataFr
                 if records:
                     yield pd.DataFrame.from_records(records, columns=out_schema.names)
 
+    ensure_on_executors(spark)
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from fieldpulse.session import ensure_on_executors
+
 STATE_SCHEMA = "ts array<bigint>, id array<bigint>, s array<string>, d array<boolean>, n array<bigint>"
 
 
@@ -170,6 +172,7 @@ def decide_stream(events: DataFrame, rule: OrderedRule, time_col: str, lateness:
     Events later than ``lateness`` behind the newest event time seen are dropped by
     the watermark; choose it above the sources' worst delivery delay.
     """
+    ensure_on_executors(events.sparkSession)
     prepared = _prepare(events, rule, time_col).withWatermark(time_col, lateness)
     return prepared.groupBy(*rule.keys).applyInPandasWithState(
         _stream_fn(rule),
@@ -186,6 +189,7 @@ def decide_batch(events: DataFrame, rule: OrderedRule, time_col: str) -> DataFra
     Rows are hash-partitioned by key and sorted by (key, time, id) within partitions,
     then decided in order by ``mapInPandas``; replayed copies of an id count once.
     """
+    ensure_on_executors(events.sparkSession)
     prepared = _prepare(events, rule, time_col).drop(time_col).distinct()
     ordered = prepared.repartition(*rule.keys).sortWithinPartitions(*rule.keys, "ts", "id")
     return ordered.mapInPandas(_sorted_fn(rule, len(rule.keys)), _out_schema(events, rule.keys))
