@@ -77,7 +77,7 @@ def access_rate_limit_stream(
     spark: SparkSession,
     tables_dir: str,
     output_dir: str | None = None,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = DEFAULT_LATENESS,
     trigger: str = "availableNow",
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -112,7 +112,7 @@ def suspicious_login_stream(
     spark: SparkSession,
     tables_dir: str,
     output_dir: str | None = None,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = DEFAULT_LATENESS,
     trigger: str = "availableNow",
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -141,7 +141,7 @@ def failed_login_lockout_stream(
     spark: SparkSession,
     tables_dir: str,
     output_dir: str | None = None,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = DEFAULT_LATENESS,
     trigger: str = "availableNow",
     files_per_batch: int | None = None,
 ) -> DataFrame:

@@ -79,9 +79,10 @@ def _merge(rule: OrderedRule, key, new: pd.DataFrame, old: tuple | None):
     return cols[:5], start, cols[5]
 
 
-def _stream_fn(rule: OrderedRule):
+def _stream_fn(rule: OrderedRule, bounded: bool):
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        watermark_us = state.getCurrentWatermarkMs() * 1000
+        # Without a watermark nothing is ever too late, so nothing leaves the state.
+        watermark_us = state.getCurrentWatermarkMs() * 1000 if bounded else None
         if state.hasTimedOut:
             ts, ids, s, d, n = (list(x) for x in state.get)
             keep = [p for p, t in enumerate(ts) if t > watermark_us - rule.lookback_us]
@@ -101,9 +102,12 @@ def _stream_fn(rule: OrderedRule):
         before = list(zip(d, n))
         rule.decide(key, ts, s, d, n, start)
         out_rows = [p for p in range(start, len(ts)) if fresh[p] or (d[p], n[p]) != before[p]]
-        keep = [p for p, t in enumerate(ts) if t > watermark_us - rule.lookback_us or p >= start]
-        state.update(tuple([x[p] for p in keep] for x in (ts, ids, s, d, n)))
-        state.setTimeoutTimestamp(max(max(ts) // 1000 + rule.lookback_us // 1000 + 1, watermark_us // 1000 + 1))
+        if bounded:
+            keep = [p for p, t in enumerate(ts) if t > watermark_us - rule.lookback_us or p >= start]
+            state.update(tuple([x[p] for p in keep] for x in (ts, ids, s, d, n)))
+            state.setTimeoutTimestamp(max(max(ts) // 1000 + rule.lookback_us // 1000 + 1, watermark_us // 1000 + 1))
+        else:
+            state.update((ts, ids, s, d, n))
         yield _frame(key, rule.keys, ts, ids, s, d, n, out_rows)
 
     return fn
@@ -166,20 +170,25 @@ def _prepare(events: DataFrame, rule: OrderedRule, time_col: str) -> DataFrame:
     return events.select(*cols)
 
 
-def decide_stream(events: DataFrame, rule: OrderedRule, time_col: str, lateness: str) -> DataFrame:
+def decide_stream(events: DataFrame, rule: OrderedRule, time_col: str, lateness: str | None) -> DataFrame:
     """Decisions for a streaming event table (update mode; newest per id wins).
 
-    Events later than ``lateness`` behind the newest event time seen are dropped by
-    the watermark; choose it above the sources' worst delivery delay.
+    With a ``lateness`` (such as ``"7 days"``), events that far behind the newest event
+    time seen are dropped by the watermark and state older than the watermark minus the
+    look-back is released; choose it above the sources' worst delivery delay. With
+    ``None`` there is no watermark: any arrival order gives the one-pass result, and
+    each key keeps its whole history in state.
     """
     ensure_on_executors(events.sparkSession)
-    prepared = _prepare(events, rule, time_col).withWatermark(time_col, lateness)
+    prepared = _prepare(events, rule, time_col)
+    if lateness is not None:
+        prepared = prepared.withWatermark(time_col, lateness)
     return prepared.groupBy(*rule.keys).applyInPandasWithState(
-        _stream_fn(rule),
+        _stream_fn(rule, lateness is not None),
         _out_schema(events, rule.keys),
         STATE_SCHEMA,
         "update",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.EventTimeTimeout if lateness is not None else GroupStateTimeout.NoTimeout,
     )
 
 

@@ -40,7 +40,7 @@ def _same(a, b, cols):
 def test_suspicious_logins_stream_equals_window_form(spark, sf001):
     tables = _split_table(spark, sf001, "logins", 5)
     out = tempfile.mkdtemp(prefix="stream-out-")
-    streamed = st.suspicious_login_stream(spark, tables, output_dir=out, lateness=WHOLE_RANGE, files_per_batch=1)
+    streamed = st.suspicious_login_stream(spark, tables, output_dir=out, lateness=None, files_per_batch=1)
     batch = ac.suspicious_logins(spark.read.parquet(f"{tables}/logins.parquet"))
     cols = ["id", "user_id", "created_at", "ip_address", "previous_ip", "seconds_since_previous"]
     assert streamed.count() > 0
