@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fieldpulse.functions.rules import DEFAULT_ROLE, PERMISSIONS, ROLE_GRANTS, ROLE_NAMES
 from fieldpulse.functions.values import strip
 from fieldpulse.session import utc_timestamp
+from fieldpulse.sources.tables import numbered
 
 MICROS = 1_000_000
 
@@ -50,8 +51,9 @@ def primary_role(app_users: DataFrame, user_roles: DataFrame) -> DataFrame:
     return joined.select("id", F.coalesce(F.col("role"), F.lit(DEFAULT_ROLE)).alias("role"))
 
 
-def account_position(app_users: DataFrame) -> Column:
-    return F.row_number().over(Window.orderBy(F.col("created_at").desc(), F.col("id").asc()))
+def account_order():
+    """Newest account first, ties by id."""
+    return (F.col("created_at").desc(), F.col("id").asc())
 
 
 def users_with_roles(app_users: DataFrame, user_roles: DataFrame) -> DataFrame:
@@ -60,9 +62,9 @@ def users_with_roles(app_users: DataFrame, user_roles: DataFrame) -> DataFrame:
     per_user = names.groupBy("user_id").agg(
         F.array_join(F.array_sort(F.collect_list("name")), ", ").alias("roles")
     )
-    joined = app_users.join(per_user, app_users["id"] == per_user["user_id"], "left")
+    joined = numbered(app_users.join(per_user, app_users["id"] == per_user["user_id"], "left"), account_order())
     return joined.select(
-        account_position(app_users).cast("bigint").alias("position"),
+        F.col("position").cast("bigint").alias("position"),
         "id",
         "username",
         "full_name",

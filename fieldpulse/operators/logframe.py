@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldpulse.sources.tables import numbered
+
 # Display order of the framework levels (exact case); other levels have no rank.
 LEVEL_ORDER = ("Goal", "Outcome", "Output", "Activity")
 
@@ -62,9 +64,9 @@ def logframe_export(logframes: DataFrame, entries: DataFrame) -> DataFrame:
 
 def ordered_listing(logframes: DataFrame) -> DataFrame:
     """The framework list, newest first (ties by id), numbered from 1."""
-    w = Window.orderBy(F.col("created_at").desc(), F.col("id").asc())
-    return logframes.select(
-        F.row_number().over(w).cast("bigint").alias("position"),
+    listed = numbered(logframes, (F.col("created_at").desc(), F.col("id").asc()))
+    return listed.select(
+        F.col("position").cast("bigint").alias("position"),
         "id",
         "programme_name",
         "org_name",

@@ -6,10 +6,11 @@ values and ``''`` is a real place. Null keys belong to no group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpulse.functions.values import sum_or_zero
+from fieldpulse.sources.tables import numbered
 
 
 def in_period(three_w: DataFrame, reporting_period: str | None) -> DataFrame:
@@ -139,12 +140,8 @@ def reporting_periods(three_w: DataFrame) -> DataFrame:
         .filter(F.col("reporting_period").isNotNull() & (F.col("reporting_period") != ""))
         .distinct()
     )
-    return periods.select(
-        F.row_number().over(Window.orderBy(F.col("reporting_period").desc())).cast("int").alias(
-            "position"
-        ),
-        "reporting_period",
-    )
+    listed = numbered(periods, (F.col("reporting_period").desc(),))
+    return listed.select(F.col("position").cast("int").alias("position"), "reporting_period")
 
 
 IMPORT_COLUMNS = (

@@ -6,7 +6,8 @@ Catalyst prunes columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 # The monitoring tables a table set may hold.
 MONITORING_TABLES = (
@@ -51,3 +52,25 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def numbered(df: DataFrame, order, name: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add a 1-based position in the total ``order`` without a single-partition window.
+
+    Rows are range-partitioned on the order, numbered inside each partition, and shifted
+    by the row count of all earlier partitions; those counts form a table with one row
+    per partition, so the join that adds the offsets is small by construction. ``order``
+    must be total (end with a unique column) for positions to be unique.
+    """
+    parts = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    placed = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    local = placed.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_part",
+        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+    )
+    joined = local.join(F.broadcast(offsets), "_part")
+    return joined.withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).drop(
+        "_part", "_local", "_offset"
+    )
