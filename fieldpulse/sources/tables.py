@@ -57,20 +57,34 @@ def spread(df: DataFrame) -> DataFrame:
 def numbered(df: DataFrame, order, name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add a 1-based position in the total ``order`` without a single-partition window.
 
-    Rows are range-partitioned on the order, numbered inside each partition, and shifted
-    by the row count of all earlier partitions; those counts form a table with one row
-    per partition, so the join that adds the offsets is small by construction. ``order``
-    must be total (end with a unique column) for positions to be unique.
+    Rows are range-partitioned on the order and sorted inside each partition, so
+    ``monotonically_increasing_id`` (partition index in the high bits, row index in the
+    low bits) rises in the global order. That layout is checkpointed (a job runs when
+    this is called), so every later use sees the same ids. A row's position is its row index plus the row
+    count of all earlier partitions; those counts form a table with one row per
+    partition, so the join that adds them is small by construction. ``order`` must be
+    total (end with a unique column) for positions to be unique.
     """
+    from fieldpulse.session import shared_dir
+
+    shared_dir(df.sparkSession)  # the checkpoint folder must be set before checkpoint()
     parts = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    placed = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
-    local = placed.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # Range bounds come from a sample whose rows depend on input order, so the counting
+    # and the numbering must read one materialisation: checkpoint it to the shared folder.
+    placed = (
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_mid", 33))
+        .checkpoint(eager=True)
+    )
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
-        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
-    joined = local.join(F.broadcast(offsets), "_part")
-    return joined.withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).drop(
-        "_part", "_local", "_offset"
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
     )
+    joined = placed.join(F.broadcast(offsets), "_part")
+    local = F.col("_mid") - F.shiftleft(F.col("_part"), 33)
+    return joined.withColumn(name, F.col("_offset") + local + 1).drop("_part", "_mid", "_offset")
