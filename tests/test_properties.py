@@ -53,3 +53,32 @@ def test_report_figures_match_statement(spark, sf001):
     assert list(want.columns) == got.columns
     want_rows = rows_of(want.astype(object).where(want.notna(), None).to_dict("records"), got.columns)
     assert _rows(got) == want_rows
+
+
+def test_approximate_counts_stay_within_bounds(spark, sf001):
+    from fieldpulse.operators import presence as pres
+
+    three_w = spark.read.parquet(f"{sf001}/three_w.parquet")
+    exact = {r["sector"]: r["organisations"] for r in pres.sector_presence(three_w).collect()}
+    approx = {r["sector"]: r["organisations"] for r in pres.approx_sector_presence(three_w).collect()}
+    assert approx.keys() == exact.keys()
+    for sector, n in exact.items():
+        if n < 100:
+            assert approx[sector] == n
+        else:
+            assert abs(approx[sector] - n) <= 0.05 * n
+
+
+def test_approximate_median_rank_error(spark, sf001):
+    from fieldpulse.operators import cleaning as cl
+
+    df = spark.read.parquet(f"{sf001}/indicator_obs.parquet")
+    exact = _rows(cl.clean_impute(df))
+    approx = _rows(cl.clean_impute(df, median="approx"))
+    assert len(exact) == len(approx)
+    values = spark.createDataFrame([(float(x % 1000), "f") for x in range(5001)], "target double, source_file string")
+    fill = cl.approx_medians(values, "source_file", "target").collect()[0][1]
+    ranks = sorted(float(x % 1000) for x in range(5001))
+    middle = (len(ranks) + 1) / 2
+    lo, hi = ranks.index(fill) + 1, len(ranks) - ranks[::-1].index(fill)
+    assert lo - max(1, 0.01 * len(ranks)) <= middle <= hi + max(1, 0.01 * len(ranks))

@@ -84,3 +84,28 @@ def test_cell_keyword_counts_match_python(spark, folder):
                     want[c] = want.get(c, 0) + 1
         got = {r["column_name"]: r["matches"] for r in pv.value_matches(table, df).collect()}
         assert got == want
+
+
+def _handle_replay(rows):
+    """The handle rule applied account by account in (created_at, id) order."""
+    taken, out = set(), {}
+    for r in sorted(rows, key=lambda r: (r["created_at"], r["id"])):
+        name = re.sub(r"[^a-z0-9]", "", (r["full_name"] or "").strip().lower())
+        base = name if name else (r["email"] or "").strip().lower().split("@")[0]
+        base = base[:30]
+        handle, k = base, 2
+        while handle in taken:
+            handle, k = f"{base}{k}", k + 1
+        taken.add(handle)
+        out[r["id"]] = handle
+    return out
+
+
+def test_handles_match_sequential_replay(spark, folder):
+    from fieldpulse.operators import handles
+
+    users = spark.read.parquet(f"{folder}/app_users.parquet")
+    want = _handle_replay([r.asDict() for r in users.select("id", "full_name", "email", "created_at").collect()])
+    got = {r["id"]: r["handle"] for r in handles.unique_handles(users).collect()}
+    assert got == want
+    assert len(set(got.values())) == len(got)
