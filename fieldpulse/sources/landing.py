@@ -50,10 +50,13 @@ def typed_indicators(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
             ]
         )
     )
+    # Copies are equal, so filtering before the distinct keeps one row per obs_id while
+    # only the few quarantined rows cross the shuffle.
     quarantine = (
-        rows.withColumn("unreadable_columns", unreadable)
+        obs.select("obs_id", "programme_id", "source_file", "row_no", "target", "achieved")
+        .withColumn("unreadable_columns", unreadable)
         .filter(F.size("unreadable_columns") > 0)
-        .select("obs_id", "programme_id", "source_file", "row_no", "target", "achieved", "unreadable_columns")
+        .distinct()
     )
     return typed, quarantine
 

@@ -9,7 +9,6 @@ import os
 from importlib import resources
 
 import duckdb
-import pandas as pd
 
 
 def query_sql(name: str) -> str:

@@ -63,3 +63,27 @@ def test_model_refuses_too_few_rows(spark, sf001):
     few = spark.read.parquet(f"{sf001}/indicator_obs.parquet").limit(5)
     with pytest.raises(ValueError):
         rm.train(few, tempfile.mkdtemp(prefix="model-") + "/m")
+
+
+def test_upload_ingest_is_idempotent_and_quarantines(spark, sf001):
+    from fieldpulse.plans import ingest
+
+    out = tempfile.mkdtemp(prefix="ingest-")
+    table, quarantine = f"{out}/indicators", f"{out}/quarantine"
+    first = ingest.indicator_upload_ingest(spark, sf001, indicators_table=table, quarantine_table=quarantine).count()
+    again = ingest.indicator_upload_ingest(spark, sf001, indicators_table=table, quarantine_table=quarantine).count()
+    stored = spark.read.parquet(table)
+    assert first == again == stored.count() == stored.select("obs_id").distinct().count()
+    q = spark.read.parquet(quarantine)
+    assert q.count() == q.select("obs_id").distinct().count() > 0
+    bad = q.filter("array_contains(unreadable_columns, 'target')").select("obs_id")
+    assert stored.join(bad, "obs_id").filter("target IS NOT NULL").count() == 0
+
+
+def test_survey_ingest_is_idempotent(spark, sf001):
+    from fieldpulse.plans import ingest
+
+    table = tempfile.mkdtemp(prefix="survey-") + "/indicators"
+    n1 = ingest.survey_submission_ingest(spark, sf001, indicators_table=table).count()
+    n2 = ingest.survey_submission_ingest(spark, sf001, indicators_table=table).count()
+    assert n1 == n2 == spark.read.parquet(table).count()
