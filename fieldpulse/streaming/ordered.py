@@ -2,8 +2,9 @@
 
 Some access rules depend on the order of a key's events (and, for the rate limit, on
 the rule's own earlier decisions), so no window frame expresses them. They run as
-``applyInPandasWithState``: each key's state buffers its recent events with their
-decisions. New events are merged into the buffer in (time, id) order and every event
+``applyInPandasWithState``: keys are hashed into a fixed number of state groups (one
+Python call then serves many keys), and each key's buffer in its group's state holds
+its recent events with their decisions. New events are merged into the buffer in (time, id) order and every event
 from the earliest new one onwards is decided again, so late or out-of-order arrivals
 give the same decisions as one pass over all rows. Decisions that change are emitted
 again; the newest decision per event id is the result. The watermark (the allowed
@@ -16,6 +17,7 @@ The batch form runs the same decision functions over rows sorted by key and time
 from __future__ import annotations
 
 import bisect
+import json
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -27,7 +29,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fieldpulse.session import ensure_on_executors
 
-STATE_SCHEMA = "ts array<bigint>, id array<bigint>, s array<string>, d array<boolean>, n array<bigint>"
+# Per state group: each buffered event's key (as JSON), time, id, text, decision, count.
+STATE_SCHEMA = (
+    "k array<string>, ts array<bigint>, id array<bigint>, s array<string>, d array<boolean>, n array<bigint>"
+)
+STATE_GROUPS = 256
 
 
 @dataclass(frozen=True)
@@ -79,36 +85,72 @@ def _merge(rule: OrderedRule, key, new: pd.DataFrame, old: tuple | None):
     return cols[:5], start, cols[5]
 
 
+def _key_of(values) -> tuple:
+    values = values if isinstance(values, tuple) else (values,)
+    out = []
+    for v in values:
+        if v is None or (isinstance(v, float) and v != v):
+            out.append(None)
+        elif hasattr(v, "item"):
+            out.append(v.item())
+        else:
+            out.append(v)
+    return tuple(out)
+
+
 def _stream_fn(rule: OrderedRule, bounded: bool):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """State function for one group of keys (keys are hashed into a fixed number of
+    state groups, so one Python call serves many keys)."""
+
+    def fn(group, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         # Without a watermark nothing is ever too late, so nothing leaves the state.
         watermark_us = state.getCurrentWatermarkMs() * 1000 if bounded else None
-        if state.hasTimedOut:
-            ts, ids, s, d, n = (list(x) for x in state.get)
-            keep = [p for p, t in enumerate(ts) if t > watermark_us - rule.lookback_us]
-            if not keep:
-                state.remove()
-            else:
-                state.update(tuple([x[p] for p in keep] for x in (ts, ids, s, d, n)))
-                state.setTimeoutTimestamp(max(ts[p] for p in keep) // 1000 + rule.lookback_us // 1000 + 1)
-            yield _empty_out(rule.keys)
-            return
-        new = pd.concat(list(pdfs), ignore_index=True)
-        merged = _merge(rule, key, new, state.get if state.exists else None)
-        if merged is None:
-            yield _empty_out(rule.keys)
-            return
-        (ts, ids, s, d, n), start, fresh = merged
-        before = list(zip(d, n))
-        rule.decide(key, ts, s, d, n, start)
-        out_rows = [p for p in range(start, len(ts)) if fresh[p] or (d[p], n[p]) != before[p]]
+        buffers: dict[str, tuple] = {}
+        if state.exists:
+            ks, ts, ids, s, d, n = state.get
+            for i, kj in enumerate(ks):
+                b = buffers.setdefault(kj, ([], [], [], [], []))
+                for col, values in zip(b, (ts, ids, s, d, n)):
+                    col.append(values[i])
+        outs = []
+        if not state.hasTimedOut:
+            new = pd.concat(list(pdfs), ignore_index=True)
+            if not new.empty:
+                for values, part in new.groupby(list(rule.keys), sort=False, dropna=False):
+                    key = _key_of(values)
+                    kj = json.dumps(key)
+                    merged = _merge(rule, key, part, buffers.get(kj))
+                    if merged is None:
+                        continue
+                    (ts, ids, s, d, n), start, fresh = merged
+                    before = list(zip(d, n))
+                    rule.decide(key, ts, s, d, n, start)
+                    rows = [p for p in range(start, len(ts)) if fresh[p] or (d[p], n[p]) != before[p]]
+                    outs.append(_frame(key, rule.keys, ts, ids, s, d, n, rows))
+                    buffers[kj] = (ts, ids, s, d, n)
         if bounded:
-            keep = [p for p, t in enumerate(ts) if t > watermark_us - rule.lookback_us or p >= start]
-            state.update(tuple([x[p] for p in keep] for x in (ts, ids, s, d, n)))
-            state.setTimeoutTimestamp(max(max(ts) // 1000 + rule.lookback_us // 1000 + 1, watermark_us // 1000 + 1))
+            horizon = watermark_us - rule.lookback_us
+            for kj in list(buffers):
+                cols = buffers[kj]
+                keep = [p for p, t in enumerate(cols[0]) if t > horizon]
+                if keep:
+                    buffers[kj] = tuple([c[p] for p in keep] for c in cols)
+                else:
+                    del buffers[kj]
+        if not buffers:
+            if state.exists:
+                state.remove()
         else:
-            state.update((ts, ids, s, d, n))
-        yield _frame(key, rule.keys, ts, ids, s, d, n, out_rows)
+            flat = ([], [], [], [], [], [])
+            for kj, cols in buffers.items():
+                flat[0].extend([kj] * len(cols[0]))
+                for target, values in zip(flat[1:], cols):
+                    target.extend(values)
+            state.update(flat)
+            if bounded:
+                newest = max(flat[1]) // 1000
+                state.setTimeoutTimestamp(max(newest + rule.lookback_us // 1000 + 1, watermark_us // 1000 + 1))
+        yield pd.concat(outs, ignore_index=True) if outs else _empty_out(rule.keys)
 
     return fn
 
@@ -183,7 +225,8 @@ def decide_stream(events: DataFrame, rule: OrderedRule, time_col: str, lateness:
     prepared = _prepare(events, rule, time_col)
     if lateness is not None:
         prepared = prepared.withWatermark(time_col, lateness)
-    return prepared.groupBy(*rule.keys).applyInPandasWithState(
+    prepared = prepared.withColumn("_group", F.pmod(F.xxhash64(*rule.keys), F.lit(STATE_GROUPS)))
+    return prepared.groupBy("_group").applyInPandasWithState(
         _stream_fn(rule, lateness is not None),
         _out_schema(events, rule.keys),
         STATE_SCHEMA,
