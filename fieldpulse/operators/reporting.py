@@ -86,6 +86,36 @@ def report_rows(obs: DataFrame) -> DataFrame:
     )
 
 
+def budget_report_rows(tracked: DataFrame) -> DataFrame:
+    """Display rows of the budget table: whole-dollar amounts with thousands separators,
+    utilisation with one decimal and '%'."""
+
+    def dollars(c):
+        return F.concat(F.lit("$"), F.format_number(F.col(c).cast("double"), 0))
+
+    return tracked.select(
+        "id",
+        "programme_name",
+        "budget_line",
+        F.coalesce(F.col("category"), F.lit("")).alias("category"),
+        "currency",
+        dollars("total_budget").alias("budget_text"),
+        dollars("spent").alias("spent_text"),
+        dollars("variance").alias("variance_text"),
+        F.format_string("%.1f%%", F.col("utilisation_pct")).alias("utilisation_text"),
+        "status",
+    )
+
+
+def logframe_report_rows(export: DataFrame) -> DataFrame:
+    """Framework matrix rows as a report prints them: missing text as '', missing
+    target and baseline as 0."""
+    text = ("description", "indicator", "means_of_verification", "assumptions", "responsible_party", "timeline")
+    return export.withColumns(
+        {**{c: F.coalesce(F.col(c), F.lit("")) for c in text}, **{c: F.coalesce(F.col(c), F.lit(0.0)) for c in ("target", "baseline")}}
+    )
+
+
 def programme_content(obs: DataFrame, first_n: int = 10) -> DataFrame:
     """Per programme: headline figures, high-risk count and the first n indicator names
     in file order (source_file, row_no), with a brief stating them."""

@@ -105,3 +105,20 @@ def test_null_key_group_is_optional(spark):
     kept = {r["sector"]: r["total_achieved"] for r in ind.sector_summary(obs, keep_null_keys=True).collect()}
     assert kept == {None: 20.0, "Health": 10.0}
     assert ind.sector_summary(obs).count() == 1
+
+
+def test_budget_and_framework_report_rows(spark, sf001):
+    from fieldpulse.operators import budget as bud
+    from fieldpulse.operators import reporting as rp
+
+    tracked = bud.budget_tracking(
+        spark.read.parquet(f"{sf001}/budget_lines.parquet"), spark.read.parquet(f"{sf001}/expenditure.parquet")
+    )
+    rows = rp.budget_report_rows(tracked).collect()
+    assert rows and all(r["budget_text"].startswith("$") and r["utilisation_text"].endswith("%") for r in rows)
+    export = lf.logframe_export(
+        spark.read.parquet(f"{sf001}/logframes.parquet"), spark.read.parquet(f"{sf001}/logframe_entries.parquet")
+    )
+    printed = rp.logframe_report_rows(export)
+    assert printed.filter("indicator IS NULL OR target IS NULL OR baseline IS NULL").count() == 0
+    assert printed.count() == export.count()
