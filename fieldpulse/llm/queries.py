@@ -5,14 +5,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpulse.llm import language, packing, quality
-from fieldpulse.llm.common import held_out
-from fieldpulse.sources.tables import read_table
+from fieldpulse.llm import language, mixing, neardup, neighbours, packing, personal, quality, simhash, warc, wrappers
+from fieldpulse.llm.common import held_out, written
+from fieldpulse.session import new_run_dir
+from fieldpulse.sources.tables import numbered, read_table
 
 # A document is kept as good when its quality score reaches this value.
 GOOD = 0.3
 
 
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form of it, to show how they follow the text.
+
+    The edited text swaps the last quarter for the beginning of the next document by id
+    (after the last: the first); of several rows with that id, the smallest text counts.
+    ``near_documents`` says for every hundredth document id how many other documents have a
+    fingerprint within three bits.
+    """
+    documents = read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_id"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    ids = numbered(documents.groupBy("_id").agg(F.max(F.length("text")).alias("_most")), ["_id"])
+    count = F.lit(max(ids.count(), 1))
+    after = ids.select(F.col("_id").alias("_next"), F.col("position").alias("_at"))
+    links = ids.join(after, F.col("_at") == F.col("position") % count + 1).select(F.col("_id").alias("_to"), "_next", "_most")
+    heads = (
+        documents.join(links, F.col("_id") == F.col("_next"))
+        .select("_to", "_next", F.expr("left(text, int(_most div 4))").alias("_head"))
+        .groupBy("_to", "_next")
+        .agg(F.min("_head").alias("_head"))
+    )
+    edited = documents.join(heads, F.col("_id") == F.col("_to")).select(
+        "doc_id", "_id", "_next", "text",
+        F.length("text").cast("long").alias("n_chars"),
+        F.expr("concat(left(text, int(length(text) - length(text) div 4)), left(_head, int(length(text) div 4)))").alias("edited"),
+    )
+    rows = edited.withColumn("edited_sha256", F.sha2("edited", 256))
+    found = written(simhash.fingerprints(rows, {"fingerprint": "text", "edited_fingerprint": "edited"}), "fingerprints")
+    following = found.groupBy(F.col("_id").alias("_next")).agg(F.min("fingerprint").alias("_following"))
+    sizes = found.groupBy(F.col("fingerprint").alias("stored")).count()
+    asked = found.where(F.col("doc_id") % 100 == 0)
+    near = (
+        simhash.within_radius(asked, found)
+        .join(sizes, "stored")
+        .groupBy(F.col("query").alias("fingerprint"))
+        .agg((F.sum("count") - 1).alias("_near"))
+    )
+    in_hex = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
+    return (
+        found.join(following, "_next")
+        .join(near, "fingerprint", "left")
+        .select(
+            "doc_id", "n_chars", "edited_sha256",
+            in_hex("fingerprint").alias("fingerprint"),
+            in_hex("edited_fingerprint").alias("edited_fingerprint"),
+            simhash.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+            simhash.likeness("fingerprint", "_following").alias("near_next"),
+            F.when(F.col("doc_id") % 100 == 0, F.col("_near")).alias("near_documents"),
+        )
+    )
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from four fifths of the labelled ones."""
     documents = read_table(spark, tables_dir, "documents")
@@ -51,3 +106,52 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= GOOD).cast("int").alias("predicted"),
     )
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs the sources 3, 1, 2 in turn."""
+    return mixing.mix(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "rate"
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back and report each record's payload."""
+    folder = new_run_dir(spark, "warc")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return warc.verify(warc.read_chunks(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = neighbours.nearest(vectors, vectors.where(F.col("id") % 20 == 0))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 of 100 three-word shingles with another member."""
+    return neardup.near_duplicates(read_table(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of personal data in every document."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    candidates = written(personal.find_candidates(documents).drop("text"), "personal-candidates")
+    found = personal.classify(candidates, personal.fit_classifier(candidates))
+    count = lambda kind: F.size(F.filter("strict_spans", lambda s: s["kind"] == personal.KINDS.index(kind))).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(k).alias(f"n_{k}") for k in personal.KINDS],
+        F.sha2(personal.written_spans("strict_spans"), 256).alias("base_sha256"),
+        personal.written_spans("spans").alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article on every web page, without its surroundings."""
+    return wrappers.extract(read_table(spark, tables_dir, "pages")).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
+    )
