@@ -21,23 +21,20 @@ def components(edges: DataFrame) -> DataFrame:
     then the smaller ones, until each component is a star. The number of steps grows with the
     logarithm of its size. Each step is written, so a lost executor costs one step at most.
     """
-    current = written(edges.select("a", "b").where("a != b").distinct(), "edges")
-    state = None
-    while True:
-        found = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state or not found[0]:
-            return current.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).union(
-                current.select(F.least("a", "b"), F.least("a", "b")).distinct()
-            )
-        state = found
+    current = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "edges")
+    while not _only_stars(current):
         both = current.union(current.select("b", "a"))
-        larger = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b").distinct()
-        down = larger.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        smaller = _with_least(down)
+        larger = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        smaller = _with_least(larger)
         current = written(
-            smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
-            .union(smaller.select("a", F.col("least").alias("b")))
-            .where("a != b")
-            .distinct(),
-            "edges",
+            smaller.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a != b").distinct(), "edges"
         )
+    centres = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(centres)
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each larger end has one edge and is no smaller end: then all smaller ends are components."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("e"))
+    counts = ends.groupBy("e.node").agg(F.sum("e.up").alias("up"), F.min("e.up").alias("least"))
+    return counts.where("up > 1 or (up = 1 and least = 0)").count() == 0

@@ -35,7 +35,7 @@ BANDS, BAND_ROWS = 25, 5
 BATCH = 25
 MISS = 1e-4
 # Classes that one task compares with each other.
-BLOCK = 1500
+BLOCK = 4000
 _NO_ID = (1 << 63) - 1
 
 _rng = np.random.default_rng(11)
@@ -154,17 +154,16 @@ def _links(percent: int):
             found.append((i, j, count))
         i, j, count = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(-count, kind="stable")
-        i, j = i[order], j[order]
-        while len(i):  # prove the likeliest pair that would connect something
-            a, b = int(i[0]), int(j[0])
-            shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-            if 100 * shared >= percent * (sizes[a] + sizes[b] - shared):
-                out.append((nodes[a], nodes[b]))
-                root[root == root[b]] = root[a]
-                open_ = root[i] != root[j]
-                i, j = i[open_], j[open_]
-            else:
-                i, j = i[1:], j[1:]
+        for at in range(0, len(order), 4096):  # the likeliest pairs first; most are connected when their turn comes
+            part = order[at : at + 4096]
+            part = part[root[i[part]] != root[j[part]]]
+            for a, b in zip(i[part].tolist(), j[part].tolist()):
+                if root[a] == root[b]:
+                    continue
+                shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                if 100 * shared >= percent * (sizes[a] + sizes[b] - shared):
+                    out.append((nodes[a], nodes[b]))
+                    root[root == root[b]] = root[a]
         return pd.DataFrame(out, columns=["a", "b"]).astype("int64")
 
     return link

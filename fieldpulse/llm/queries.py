@@ -22,10 +22,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``near_documents`` says for every hundredth document id how many other documents have a
     fingerprint within three bits.
     """
+    # Both joins below use exactly these two columns, so the texts are shuffled once.
+    no_id = F.lit(-(1 << 63))
     documents = read_table(spark, tables_dir, "documents").select(
-        "doc_id",
-        F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_id"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.coalesce("doc_id", no_id).alias("_id"), F.coalesce("text", F.lit("")).alias("text")
     )
     ids = numbered(documents.groupBy("_id").agg(F.max(F.length("text")).alias("_most")), ["_id"])
     count = F.lit(max(ids.count(), 1))
@@ -38,7 +38,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.min("_head").alias("_head"))
     )
     edited = documents.join(heads, F.col("_id") == F.col("_to")).select(
-        "doc_id", "_id", "_next", "text",
+        F.nullif("_id", no_id).alias("doc_id"), "_id", "_next", "text",
         F.length("text").cast("long").alias("n_chars"),
         F.expr("concat(left(text, int(length(text) - length(text) div 4)), left(_head, int(length(text) div 4)))").alias("edited"),
     )

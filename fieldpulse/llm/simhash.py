@@ -52,16 +52,16 @@ def fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
         F.coalesce(F.least(F.length("_p.a") + F.coalesce(F.length("_p.b"), F.lit(0)), F.lit(MOST_WEIGHT)), F.lit(0)).cast("long").alias("_w"),
     )
     votes = [F.sum(F.shiftrightunsigned("_h", i).bitwiseAND(F.lit(_PAIR)) * F.col("_w")).alias(f"_v{i}") for i in range(BITS // 2)]
-    first = [F.first(c).alias(c) for c in others]
-    counted = hashed.groupBy("_row", "_text").agg(*first, F.sum("_w").alias("_all"), *votes)
+    # The other columns are keys rather than first values: with text among the values Spark would sort all terms.
+    counted = hashed.groupBy("_row", "_text", *others).agg(F.sum("_w").alias("_all"), *votes)
     low, bits = F.lit((1 << 32) - 1), F.lit(0).cast("long")
     for i in range(BITS // 2):
         bits = bits.bitwiseOR(F.when(F.col(f"_v{i}").bitwiseAND(low) * 2 > F.col("_all"), F.lit(1 << i)).otherwise(F.lit(0)))
         high = F.lit(1 << (i + 32) if i < 31 else -(1 << 63))
         bits = bits.bitwiseOR(F.when(F.shiftrightunsigned(f"_v{i}", 32) * 2 > F.col("_all"), high).otherwise(F.lit(0)))
     found = counted.select("_row", "_text", *others, bits.alias("_bits"))
-    return found.groupBy("_row").agg(
-        *first, *[F.coalesce(F.max(F.when(F.col("_text") == n, F.col("_bits"))), F.lit(0)).alias(n) for n in texts]
+    return found.groupBy("_row", *others).agg(
+        *[F.coalesce(F.max(F.when(F.col("_text") == n, F.col("_bits"))), F.lit(0)).alias(n) for n in texts]
     ).drop("_row")
 
 
