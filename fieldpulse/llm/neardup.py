@@ -136,7 +136,7 @@ def _links(percent: int):
         sizes = np.array([len(s) for s in sets])
         _, root = np.unique(pdf["component"].to_numpy(), return_inverse=True)
         root = root.copy()
-        nodes, out = pdf["node"].to_numpy(), []
+        nodes = pdf["node"].to_numpy()
         found = []
         for a in range(0, n, 64):
             same = (signature[a : a + 64, None, :BATCH] == signature[None, :, :BATCH]).sum(axis=2, dtype=np.int16)
@@ -162,9 +162,10 @@ def _links(percent: int):
                     continue
                 shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
                 if 100 * shared >= percent * (sizes[a] + sizes[b] - shared):
-                    out.append((nodes[a], nodes[b]))
                     root[root == root[b]] = root[a]
-        return pd.DataFrame(out, columns=["a", "b"]).astype("int64")
+        # Each group as a star around its smallest member.
+        smallest = pd.Series(nodes).groupby(root).transform("min").to_numpy()
+        return pd.DataFrame({"a": nodes, "b": smallest})[nodes != smallest]
 
     return link
 

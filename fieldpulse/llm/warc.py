@@ -44,8 +44,8 @@ def shared_payloads(pages: DataFrame, least_bytes: int = LEAST_SHARED) -> DataFr
 
 def _cuts(text: Column, chunk: int) -> Column:
     """The text in pieces of at most ``chunk`` code points, none of which holds the line that begins a record."""
-    halves = F.split(F.replace(text, F.lit(_BETWEEN), F.lit("\r\n\r\n\x00\x00WARC/1.1\r\n")), "\x00\x00(?=WARC/1\\.1\r\n)")
-    parts = F.when(F.contains(text, F.lit(_BETWEEN)) & ~F.contains(text, F.lit("\x00\x00")), halves).otherwise(F.array(text))
+    # The line could also arise where a header ends and a chunk begins, so each of its first words is cut in two.
+    parts = F.when(F.contains(text, F.lit(_BEGIN)), F.split(text, "(?<=WA)(?=RC/1\\.1\r\n)", -1)).otherwise(F.array(text))
     return F.flatten(
         F.transform(
             parts,
