@@ -1,8 +1,7 @@
 """Report content: display rows, per-programme briefs and narrative blocks.
 
 Content for every programme is built in one job; rendering (documents, charts) is left
-to the consumer. Per-programme lists are bounded (the first ten indicators, one line
-per sector), so collecting them per group stays small.
+to the consumer. The only list collected per programme is that of its first ten indicators.
 """
 
 from __future__ import annotations
@@ -17,16 +16,6 @@ from fieldpulse.operators.risk import with_rule_risk
 # Status colours of the performance table (hex RGB).
 STATUS_COLOURS = {"Met/Exceeded": "D5F5E3", "On Track": "FEF9E7", "Off Track": "FADBD8"}
 
-# Writing guidance per donor type (our own wording); unknown types get General.
-DONOR_GUIDANCE = {
-    "General": "Report results plainly and tie each figure to the people it reached.",
-    "USAID": "Relate results to the results framework, local ownership and sustainability; write in the active voice.",
-    "EU": "Link results to the logframe's outputs and outcomes and comment on value for money.",
-    "UN": "Relate results to the Sustainable Development Goals and to reaching the furthest behind first.",
-    "Global Fund": "Relate results to disease burden, health-system strength and value for money.",
-    "Gates Foundation": "Stress evidence, innovation and how the approach could scale.",
-}
-
 
 def _text_or_nan(c: str):
     return F.when(is_missing(c), F.lit("nan")).otherwise(F.col(c))
@@ -172,62 +161,31 @@ def programme_content(obs: DataFrame, first_n: int = 10) -> DataFrame:
     )
 
 
-def report_briefs(obs: DataFrame, logframes: DataFrame, first_n: int = 10) -> DataFrame:
-    """Per programme: the brief a report writer receives, with sector lines, risk
-    counts and the guidance for the programme's donor type (General when unknown)."""
-    content = programme_content(obs, first_n)
-    sectors = ind.sector_summary(obs)
-    sector_lines = sectors.groupBy("programme_id").agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("sector", "pct_achievement", "status"))),
-                lambda s: F.format_string(
-                    "%s %s (%s)", s["sector"], F.coalesce(F.format_string("%.1f%%", s["pct_achievement"]), F.lit("n/a")), s["status"]
-                ),
-            ),
-            "; ",
-        ).alias("sector_lines")
-    )
+def report_briefs(obs: DataFrame, logframes: DataFrame, guidance: DataFrame | None = None, first_n: int = 10) -> DataFrame:
+    """What a report writer needs to know of each programme, as rows of text.
+
+    One row each for the headline figures with the first indicators, the programme's name
+    and donor, and the risk counts, and one for every sector. ``guidance`` (donor, guidance)
+    adds a row with the donor's writing guidance where it has one.
+    """
     frames = logframes.filter(F.col("programme_id").isNotNull()).groupBy("programme_id").agg(
         F.min("programme_name").alias("programme_name"), F.min("donor").alias("donor")
     )
-    risk_counts = with_rule_risk(ind.analysed(obs)).groupBy("programme_id").agg(
-        F.count_if(F.col("risk_level") == "Medium").alias("medium_risk"),
-        F.count_if(F.col("risk_level") == "Low").alias("low_risk"),
-    )
-    guidance = F.lit(DONOR_GUIDANCE["General"])
-    for donor, text in DONOR_GUIDANCE.items():
-        guidance = F.when(F.col("donor") == donor, F.lit(text)).otherwise(guidance)
-    out = (
-        content.join(sector_lines, "programme_id", "left")
-        .join(frames, "programme_id", "left")
-        .join(risk_counts, "programme_id", "left")
-    )
-    text = F.concat_ws(
-        "\n",
-        F.format_string("Programme: %s | Donor: %s", F.coalesce("programme_name", F.lit("unnamed")), F.coalesce("donor", F.lit("General"))),
-        F.concat(F.lit("Guidance: "), guidance),
-        F.col("brief"),
-        F.format_string("Risk: High=%d Medium=%d Low=%d", "high_risk", "medium_risk", "low_risk"),
-        F.concat(F.lit("Sectors: "), F.coalesce("sector_lines", F.lit("none"))),
-    )
-    return out.select(
-        "programme_id",
-        "programme_name",
-        F.coalesce("donor", F.lit("General")).alias("donor_type"),
-        "indicators",
-        "met",
-        "on_track",
-        "off_track",
-        "overall_pct",
-        "high_risk",
-        "medium_risk",
-        "low_risk",
-        "first_indicators",
-        "sector_lines",
-        guidance.alias("guidance"),
-        text.alias("brief"),
-    )
+    risks = with_rule_risk(ind.analysed(obs)).groupBy("programme_id", "risk_level").count()
+    percent = F.coalesce(F.format_string("%.1f%%", "pct_achievement"), F.lit("n/a"))
+    parts = [
+        (programme_content(obs, first_n), "figures", F.lit(""), F.col("brief")),
+        (frames, "programme", F.lit(""), F.concat_ws(", ", "programme_name", "donor")),
+        (risks, "risk", F.col("risk_level"), F.format_string("%s: %d", "risk_level", "count")),
+        (ind.sector_summary(obs), "sector", F.col("sector"), F.format_string("%s: %s, %s", "sector", percent, "status")),
+    ]
+    if guidance is not None:
+        parts.append((frames.join(guidance, "donor"), "guidance", F.col("donor"), F.col("guidance")))
+    rows = [df.select("programme_id", F.lit(section).alias("section"), item.alias("item"), text.alias("text")) for df, section, item, text in parts]
+    out = rows[0]
+    for more in rows[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def narrative_blocks(texts: DataFrame) -> DataFrame:

@@ -154,10 +154,13 @@ def scoped_records(
     """Equality-filtered scans (pushed into the Parquet scan) naming table and record id.
 
     Indicator rows of one programme (re-delivered copies stay repeated), budget lines of
-    one programme name, and 3W rows of one period (every row when the period is empty).
+    one programme name, and 3W rows of one period. An empty filter gives every row.
     """
-    obs = read_table(spark, tables_dir, "indicator_obs").filter(F.col("programme_id") == programme_id)
-    lines = read_table(spark, tables_dir, "budget_lines").filter(F.col("programme_name") == programme_name)
+    obs, lines = (read_table(spark, tables_dir, t) for t in ("indicator_obs", "budget_lines"))
+    if programme_id is not None:
+        obs = obs.filter(F.col("programme_id") == programme_id)
+    if programme_name:
+        lines = lines.filter(F.col("programme_name") == programme_name)
     three_w = pres.in_period(_three_w(spark, tables_dir), reporting_period)
     return (
         obs.select(F.lit("indicator_obs").alias("table_name"), F.col("obs_id").alias("record_id"))

@@ -19,7 +19,6 @@ from fieldpulse.streaming import ordered as od
 from fieldpulse.streaming.sink import latest_per_key, read_committed, read_table_stream, write_batch
 
 MICROS = 1_000_000
-DEFAULT_LATENESS = "7 days"
 
 
 def request_kind(kind_col):
@@ -77,7 +76,7 @@ def access_rate_limit_stream(
     spark: SparkSession,
     tables_dir: str,
     output_dir: str | None = None,
-    lateness: str | None = DEFAULT_LATENESS,
+    lateness: str | None = None,
     trigger: str = "availableNow",
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -112,7 +111,7 @@ def suspicious_login_stream(
     spark: SparkSession,
     tables_dir: str,
     output_dir: str | None = None,
-    lateness: str | None = DEFAULT_LATENESS,
+    lateness: str | None = None,
     trigger: str = "availableNow",
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -141,7 +140,7 @@ def failed_login_lockout_stream(
     spark: SparkSession,
     tables_dir: str,
     output_dir: str | None = None,
-    lateness: str | None = DEFAULT_LATENESS,
+    lateness: str | None = None,
     trigger: str = "availableNow",
     files_per_batch: int | None = None,
 ) -> DataFrame:

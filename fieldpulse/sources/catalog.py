@@ -17,7 +17,7 @@ def catalog_datasets(packages: DataFrame) -> DataFrame:
         "title",
         F.col("organization.title").alias("organisation"),
         "metadata_modified",
-        F.coalesce(F.size("resources"), F.lit(0)).cast("int").alias("num_resources"),
+        F.when(F.col("resources").isNull(), 0).otherwise(F.size("resources")).cast("int").alias("num_resources"),
     )
 
 

@@ -125,7 +125,10 @@ def _stream_fn(rule: OrderedRule, bounded: bool):
                     (ts, ids, s, d, n), start, fresh = merged
                     before = list(zip(d, n))
                     rule.decide(key, ts, s, d, n, start)
-                    rows = [p for p in range(start, len(ts)) if fresh[p] or (d[p], n[p]) != before[p]]
+                    # A new event also changes what its successor follows.
+                    rows = [
+                        p for p in range(start, len(ts)) if fresh[p] or (d[p], n[p]) != before[p] or (p > 0 and fresh[p - 1])
+                    ]
                     outs.append(_frame(key, rule.keys, ts, ids, s, d, n, rows))
                     buffers[kj] = (ts, ids, s, d, n)
         if bounded:
