@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpulse.llm import textarrays as ta
+from fieldpulse.llm.common import written
 from fieldpulse.session import ensure_on_executors
 
 BITS = 14
@@ -63,13 +64,14 @@ def fit_languages(documents: DataFrame, training_rows: int = TRAINING_ROWS) -> L
     """
     ensure_on_executors(documents.sparkSession)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
+    chosen = written(
         documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
         .select("doc_id", "lang")
         .withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") <= training_rows)
         .select("doc_id", "lang")
-        .distinct()
+        .distinct(),
+        "language-sample",
     )
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
