@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldpulse.session import shared_dir
 from fieldpulse.sources.tables import numbered
 
 # Display order of the framework levels (exact case); other levels have no rank.
@@ -87,3 +88,44 @@ def erase_logframes(logframes: DataFrame, entries: DataFrame, ids: DataFrame) ->
     kept_frames = logframes.join(gone, logframes["id"] == gone["_gone"], "left_anti")
     kept_entries = entries.join(gone, entries["logframe_id"] == gone["_gone"], "left_anti")
     return kept_frames, kept_entries
+
+
+def logframe_hierarchy(entries: DataFrame) -> DataFrame:
+    """Every entry with its parent entry, and its way down from the topmost one.
+
+    An entry without a parent, or whose parent is not landed, is a root. Chains double in length
+    with each step, so a depth of n takes log2(n) steps; each is checkpointed to the shared
+    folder. Entries whose chain runs into a circle have no root, depth or path.
+    """
+    shared_dir(entries.sparkSession)
+    parents = entries.select(
+        F.col("id").alias("_parent"),
+        F.col("level").alias("parent_level"),
+        F.col("description").alias("parent_description"),
+        F.col("logframe_id").alias("parent_logframe_id"),
+    )
+    rows = entries.select(F.col("id").alias("entry_id"), "logframe_id", "level", "description", "parent_id").join(
+        parents, F.col("parent_id") == F.col("_parent"), "left"
+    )
+    # ``path`` runs from below ``up``, the ancestor reached so far, down to the entry.
+    chains = rows.select("entry_id", F.col("_parent").alias("up"), F.array("entry_id").alias("path")).checkpoint()
+    open_before, still_open = -1, chains.where("up is not null").count()
+    # A longest chain of n entries also has ancestors of every smaller depth, so some chain ends
+    # in each step until only circles are left.
+    while still_open not in (0, open_before):
+        above = chains.select(F.col("entry_id").alias("_id"), F.col("up").alias("_up"), F.col("path").alias("_path"))
+        longer = (
+            chains.where("up is not null")
+            .join(above, F.col("up") == F.col("_id"))
+            .select("entry_id", F.col("_up").alias("up"), F.concat("_path", "path").alias("path"))
+        )
+        chains = chains.where("up is null").unionByName(longer).checkpoint()
+        open_before, still_open = still_open, chains.where("up is not null").count()
+    ended = chains.where("up is null").select(F.col("entry_id").alias("_entry"), "path")
+    return rows.join(ended, F.col("entry_id") == F.col("_entry"), "left").select(
+        "entry_id", "logframe_id", "level", "description", "parent_id",
+        "parent_level", "parent_description", "parent_logframe_id",
+        F.get("path", F.lit(0)).alias("root_id"),
+        F.when(F.col("path").isNotNull(), F.size("path") - 1).alias("depth"),
+        "path",
+    )

@@ -11,7 +11,7 @@ from fieldpulse.operators import presence as pres
 from fieldpulse.operators import validation as val
 from fieldpulse.session import new_run_dir
 from fieldpulse.sources.tables import read_table
-from fieldpulse.sources.writes import append_new
+from fieldpulse.sources.writes import append_new, append_records
 
 
 def _budget(spark, tables_dir):
@@ -34,6 +34,10 @@ def budget_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bud.budget_kpis(bud.budget_tracking(*_budget(spark, tables_dir)))
 
 
+def budget_quarter_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bud.budget_quarter_plan(*_budget(spark, tables_dir))
+
+
 def programme_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bud.programme_list(read_table(spark, tables_dir, "budget_lines"))
 
@@ -140,6 +144,10 @@ def logframe_export(spark: SparkSession, tables_dir: str, output_dir: str | None
     )
 
 
+def logframe_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lf.logframe_hierarchy(read_table(spark, tables_dir, "logframe_entries"))
+
+
 def ordered_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lf.ordered_listing(read_table(spark, tables_dir, "logframes"))
 
@@ -180,3 +188,43 @@ def record_validation_run(spark: SparkSession, tables_dir: str, output_dir: str
         part = val.rejected_summary(name, spark.read.parquet(f"{out}/rejected/{name}"))
         rejected_all = part if rejected_all is None else rejected_all.unionByName(part)
     return rejected_all
+
+
+# What a record of each kind must have, and what fills its empty columns.
+REQUIRED = {"three_w": ("organisation", "sector", "activity")}
+DEFAULTS = {
+    "three_w": {"beneficiaries_targeted": 0, "beneficiaries_reached": 0},
+    "logframe_entries": {
+        "indicator": "", "means_of_verification": "", "assumptions": "", "target": 0, "baseline": 0,
+        "responsible_party": "", "timeline": "",
+    },
+}
+
+
+def record_load_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load landed records into one typed table per kind, filling defaults; name what was filled.
+
+    Records that lack a required column are set aside with the columns they lack. A record whose id
+    is stored already is not added again, so a run can be repeated over the same ``output_dir``.
+    Texts of ``documents`` are loaded as reports without a programme.
+    """
+    out = output_dir or new_run_dir(spark, "record-load")
+    batches = {t: read_table(spark, tables_dir, t) for t in ("budget_lines", "expenditure", "three_w", "logframes", "logframe_entries")}
+    batches["reports"] = read_table(spark, tables_dir, "documents").select(
+        F.col("doc_id").alias("id"), F.lit(None).cast("bigint").alias("programme_id"), F.col("text").alias("narrative")
+    )
+    loaded = None
+    for name, rows in batches.items():
+        defaults = DEFAULTS.get(name, {})
+        names = lambda columns: F.filter(
+            F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]).cast("array<string>"), lambda c: c.isNotNull()
+        )
+        missing = names(REQUIRED.get(name, ()))
+        complete = rows.where(F.size(missing) == 0)
+        append_records(spark, complete, f"{out}/{name}", rows.schema, "id", defaults)
+        if name in REQUIRED:
+            aside = rows.withColumn("missing_columns", missing).where(F.size("missing_columns") > 0)
+            append_new(spark, aside, f"{out}/set_aside/{name}", "id")
+        part = complete.select(F.lit(name).alias("table_name"), F.col("id").alias("record_id"), names(defaults).alias("defaulted"))
+        loaded = part if loaded is None else loaded.unionByName(part)
+    return loaded
