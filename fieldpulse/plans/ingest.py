@@ -31,12 +31,11 @@ def indicator_upload_ingest(
     target = indicators_table or f"{run}/indicators"
     obs = read_table(spark, tables_dir, "indicator_obs")
     typed, quarantine = land.typed_indicators(obs)
-    append_new(spark, typed, target, key="obs_id", partition_by=["programme_id"])
+    key = land.record_key("upload", "obs_id")
+    land.append_indicators(spark, typed.withColumn("record_key", key), target)
     append_new(spark, quarantine, quarantine_table or f"{run}/quarantine", key="obs_id")
-    landed = spark.read.parquet(target).join(typed.select("obs_id"), "obs_id", "left_semi")
-    return landed.select(
-        *[F.col(c).cast("bigint").alias(c) if c == "programme_id" else F.col(c) for c in land.INDICATOR_COLUMNS]
-    )
+    landed = land.read_indicators(spark, target).join(obs.select(key.alias("record_key")), "record_key", "left_semi")
+    return landed.select(*land.INDICATOR_COLUMNS)
 
 
 def survey_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,15 +47,37 @@ def survey_submission_ingest(
 ) -> DataFrame:
     """Flatten landed survey pages into indicator rows and append the new ones.
 
-    Rows are keyed by submission uuid, so a rerun over the same pages adds nothing.
+    Rows are keyed by submission uuid, so a rerun over the same pages adds nothing. The
+    table may be the one that uploads and other imports are appended to.
     """
     target = indicators_table or f"{new_run_dir(spark, 'survey-ingest')}/indicators"
     rows = survey_rows(spark, tables_dir)
-    append_new(spark, rows.withColumn("data_source", F.lit("Survey")), target, key="submission_uuid")
-    landed = spark.read.parquet(target).join(rows.select("submission_uuid"), "submission_uuid", "left_semi")
+    keyed = rows.withColumns({"record_key": land.record_key("survey", "submission_uuid"), "data_source": F.lit("Survey")})
+    land.append_indicators(spark, keyed, target)
+    landed = land.read_indicators(spark, target).join(keyed.select("record_key"), "record_key", "left_semi")
     return landed.select(*rows.columns)
 
 
+def external_table_ingest(
+    spark: SparkSession,
+    table: DataFrame,
+    indicators_table: str,
+    dataset: str,
+    id_col: str,
+    indicator_col: str,
+    value_col: str,
+    sector: str,
+    period_col: str | None = None,
+) -> None:
+    """Append a downloaded open-data table to the indicators table.
+
+    Rows are keyed by ``dataset`` and their ``id_col``, so loading the same table again adds nothing.
+    """
+    key = land.record_key(f"external:{dataset}", id_col)
+    rows = cat.external_to_indicators(table.withColumn("record_key", key), indicator_col, value_col, sector, period_col, keep=["record_key"])
+    land.append_indicators(spark, rows, indicators_table)
+
+
 def survey_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sv.survey_forms(read_table(spark, tables_dir, "survey_submissions"))
 

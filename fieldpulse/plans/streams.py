@@ -4,13 +4,20 @@ Each job reads a landed table as a file stream, keeps its state under a checkpoi
 the shared folder, writes every micro-batch exactly once (see
 :mod:`fieldpulse.streaming.sink`) and returns the final result read from that output.
 With ``trigger="availableNow"`` the query processes what has landed and stops;
-rerunning with the same ``output_dir`` resumes from the checkpoint.
+rerunning with the same ``output_dir`` resumes from the checkpoint. With a processing-time
+trigger such as ``"1 minute"`` the query keeps running and the job returns a
+:class:`RunningStream`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fieldpulse.functions.rules import RATE_LIMITS
 from fieldpulse.operators import quality as q
@@ -21,6 +28,14 @@ from fieldpulse.streaming.sink import latest_per_key, read_committed, read_table
 MICROS = 1_000_000
 
 
+@dataclass(frozen=True)
+class RunningStream:
+    """A stream that keeps running: ``query`` stops it, ``result()`` reads what it has committed."""
+
+    query: StreamingQuery
+    result: Callable[[], DataFrame]
+
+
 def request_kind(kind_col):
     """Endpoint kind, 'api' when null or unknown."""
     return F.when(kind_col.isin(*RATE_LIMITS), kind_col).otherwise(F.lit("api"))
@@ -44,22 +59,34 @@ LOCKOUT_RULE = od.OrderedRule(
 )
 
 
-def _run(stream: DataFrame, table: str, checkpoint: str, trigger: str) -> None:
-    spark = stream.sparkSession
+def _start(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: str, result: Callable[[], DataFrame]
+) -> DataFrame | RunningStream:
+    """Run the stream: its result once all landed rows are processed, or the running stream."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if trigger != "availableNow":
+        return RunningStream(writer.trigger(processingTime=trigger).start(), result)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return result()
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(spark, batch, table, batch_id)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger == "availableNow" else writer.trigger(processingTime=trigger)
-    query = writer.start()
-    if trigger == "availableNow":
-        query.awaitTermination()
+def _latest(spark: SparkSession, table: str, key: str, schema: StructType | str) -> DataFrame:
+    """The newest committed row of each key; no rows, in the given columns, before the first commit."""
+    rows = read_committed(spark, table)
+    return spark.createDataFrame([], schema) if rows is None else latest_per_key(rows, key)
+
 
+def _decide(
+    events: DataFrame, rule: od.OrderedRule, lateness: str | None, out: str, name: str, trigger: str, shape: Callable[[DataFrame], DataFrame]
+) -> DataFrame | RunningStream:
+    """Decide every event by ``rule`` and keep the newest decision of each in the table ``name``."""
+    spark, table = events.sparkSession, f"{out}/{name}"
+    decided = od.decide_stream(events, rule, "created_at", lateness)
 
-def _decisions(spark: SparkSession, table: str) -> DataFrame | None:
-    rows = read_committed(spark, table)
-    return None if rows is None else latest_per_key(rows, "id")
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(spark, batch, table, batch_id)
+
+    return _start(decided, sink, f"{out}/checkpoint", trigger, lambda: shape(_latest(spark, table, "id", decided.schema)))
 
 
 def rate_limit_requests(audit_logs: DataFrame) -> DataFrame:
@@ -79,12 +106,11 @@ def access_rate_limit_stream(
     lateness: str | None = None,
     trigger: str = "availableNow",
     files_per_batch: int | None = None,
-) -> DataFrame:
+) -> DataFrame | RunningStream:
     """Admit or reject each request under per-address, per-kind sliding-window limits."""
     out = output_dir or new_run_dir(spark, "rate-limit")
     requests = rate_limit_requests(read_table_stream(spark, tables_dir, "audit_logs", files_per_batch))
-    _run(od.decide_stream(requests, RATE_RULE, "created_at", lateness), f"{out}/decisions", f"{out}/checkpoint", trigger)
-    return _rate_result(_decisions(spark, f"{out}/decisions"))
+    return _decide(requests, RATE_RULE, lateness, out, "decisions", trigger, _rate_result)
 
 
 def rate_limit_batch(audit_logs: DataFrame) -> DataFrame:
@@ -114,12 +140,11 @@ def suspicious_login_stream(
     lateness: str | None = None,
     trigger: str = "availableNow",
     files_per_batch: int | None = None,
-) -> DataFrame:
+) -> DataFrame | RunningStream:
     """Flag logins under a minute after the account's previous one from another address."""
     out = output_dir or new_run_dir(spark, "suspicious-logins")
     logins = _switch_input(read_table_stream(spark, tables_dir, "logins", files_per_batch))
-    _run(od.decide_stream(logins, SWITCH_RULE, "created_at", lateness), f"{out}/alerts", f"{out}/checkpoint", trigger)
-    return _switch_result(_decisions(spark, f"{out}/alerts"))
+    return _decide(logins, SWITCH_RULE, lateness, out, "alerts", trigger, _switch_result)
 
 
 def suspicious_login_batch(logins: DataFrame) -> DataFrame:
@@ -143,12 +168,11 @@ def failed_login_lockout_stream(
     lateness: str | None = None,
     trigger: str = "availableNow",
     files_per_batch: int | None = None,
-) -> DataFrame:
+) -> DataFrame | RunningStream:
     """Raise a lockout when an identifier reaches five failures within fifteen minutes."""
     out = output_dir or new_run_dir(spark, "lockouts")
     failures = _lockout_input(read_table_stream(spark, tables_dir, "logins", files_per_batch))
-    _run(od.decide_stream(failures, LOCKOUT_RULE, "created_at", lateness), f"{out}/alerts", f"{out}/checkpoint", trigger)
-    return _lockout_result(_decisions(spark, f"{out}/alerts"))
+    return _decide(failures, LOCKOUT_RULE, lateness, out, "alerts", trigger, _lockout_result)
 
 
 def lockout_batch(logins: DataFrame) -> DataFrame:
@@ -156,6 +180,10 @@ def lockout_batch(logins: DataFrame) -> DataFrame:
 
 
 FILE_BUCKETS = 64
+MONITOR_COLUMNS = (
+    "source_file string, rows_before bigint, completeness double, uniqueness double, quality_score double, "
+    "quality_grade string, scored_at timestamp, band string"
+)
 
 
 def _monitor_batch(spark: SparkSession, out: str):
@@ -189,7 +217,7 @@ def quality_monitor_stream(
     output_dir: str | None = None,
     trigger: str = "availableNow",
     files_per_batch: int | None = None,
-) -> DataFrame:
+) -> DataFrame | RunningStream:
     """Score each uploaded file as its rows arrive and keep its latest score.
 
     Each micro-batch rescores only the files it touched, from all their rows so far,
@@ -197,14 +225,7 @@ def quality_monitor_stream(
     """
     out = output_dir or new_run_dir(spark, "quality-monitor")
     obs = read_table_stream(spark, tables_dir, "indicator_obs", files_per_batch)
-    writer = obs.writeStream.foreachBatch(_monitor_batch(spark, out)).option(
-        "checkpointLocation", f"{out}/checkpoint"
-    )
-    writer = writer.trigger(availableNow=True) if trigger == "availableNow" else writer.trigger(processingTime=trigger)
-    query = writer.start()
-    if trigger == "availableNow":
-        query.awaitTermination()
-    history = latest_per_key(read_committed(spark, f"{out}/history"), "source_file")
-    return history.select(
-        "source_file", "rows_before", "completeness", "uniqueness", "quality_score", "quality_grade", "scored_at", "band"
+    return _start(
+        obs, _monitor_batch(spark, out), f"{out}/checkpoint", trigger,
+        lambda: _latest(spark, f"{out}/history", "source_file", MONITOR_COLUMNS).select(*[c.split()[0] for c in MONITOR_COLUMNS.split(", ")]),
     )

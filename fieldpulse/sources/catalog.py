@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,14 +73,16 @@ def catalog_resources(packages: DataFrame) -> DataFrame:
 
 
 def external_to_indicators(
-    rows: DataFrame, indicator_col: str, value_col: str, sector: str, period_col: str | None = None
+    rows: DataFrame, indicator_col: str, value_col: str, sector: str, period_col: str | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """A downloaded table as indicator rows: name as text, the given sector, target 0,
-    coerced value as achieved, the period column or 'HDX Import', source 'HDX'."""
+    coerced value as achieved, the period column or 'HDX Import', source 'HDX'. Columns
+    named in ``keep`` come first, unchanged."""
     value = F.col(value_col)
     achieved = num(value.cast("string"))
     period = F.coalesce(F.col(period_col).cast("string"), F.lit("HDX Import")) if period_col else F.lit("HDX Import")
     return rows.select(
+        *keep,
         F.col(indicator_col).cast("string").alias("indicator_name"),
         F.lit(sector).alias("sector"),
         F.lit(0.0).alias("target"),

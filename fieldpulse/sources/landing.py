@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from fieldpulse.functions.rules import UPLOAD_EXTENSIONS
 from fieldpulse.functions.values import is_missing, is_numeral, null_if_missing, parse_numeral, text_bytes
+from fieldpulse.sources.writes import append_records
 
 # Text cells of a landed indicator row (the upload path and ids are not cells).
 INDICATOR_TEXT = (
@@ -17,6 +19,35 @@ INDICATOR_COLUMNS = (
     "target", "achieved", "reporting_period", "location", "notes", "data_source", "uploaded_at",
 )
 
+# The indicators table that every import appends to. ``record_key`` names the import and the
+# row's id there; columns that an import doesn't know are null.
+_TEXT, _LONG, _DOUBLE, _TIME = StringType(), LongType(), DoubleType(), TimestampType()
+INDICATORS_TABLE = StructType(
+    [
+        StructField(name, dtype)
+        for name, dtype in {
+            "record_key": _TEXT, "obs_id": _LONG, "programme_id": _LONG, "source_file": _TEXT, "row_no": _LONG,
+            "indicator_code": _TEXT, "indicator_name": _TEXT, "sector": _TEXT, "target": _DOUBLE, "achieved": _DOUBLE,
+            "reporting_period": _TEXT, "location": _TEXT, "notes": _TEXT, "data_source": _TEXT, "uploaded_at": _TIME,
+            "submission_uuid": _TEXT, "form_uid": _TEXT, "submission_id": _LONG, "submitted": _TEXT,
+        }.items()
+    ]
+)
+
+
+def record_key(kind: str, *ids: str) -> Column:
+    """Key of a row in the indicators table: the kind of import and the row's id columns."""
+    return F.concat_ws(":", F.lit(kind), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ids])
+
+
+def append_indicators(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Append rows with a ``record_key`` to the indicators table, those whose key it holds left out."""
+    append_records(spark, rows, path, INDICATORS_TABLE, key="record_key", partition_by=["programme_id"])
+
+
+def read_indicators(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(INDICATORS_TABLE).parquet(path)
+
 
 def typed_indicators(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed indicator rows (one per obs_id) and the quarantine of unreadable measures.
