@@ -54,17 +54,72 @@ _ASIDE = frozenset(
 )
 _COMMENTS = frozenset("comment comments commentlist disqus replies reply respond".split())
 _MAIN = frozenset("article content entry main post story".split())
+# Marks that tell what an element has or allows (has-sidebar, comments-open), not what it is.
+_STATE = re.compile(r"(?:has|with|without|no)(?:[-_]|(?=[A-Z])).*|.*[-_](?:open|opened|closed|enabled|disabled)")
+# Tags and words that stay beside the article however much text they hold: long menus and discussions are common.
+_FIRM_TAGS = _ASIDE_TAGS - {"form", "fieldset"}
+_FIRM = _COMMENTS | frozenset("breadcrumb breadcrumbs footer menu nav navbar navigation pager pagination related".split())
 
 
-def _describe(name: str, rest: str) -> tuple[str, bool, bool]:
-    """Label of an element, and whether its marks say that it is beside the article, or the article."""
+def _describe(name: str, rest: str) -> tuple[str, bool, bool, bool]:
+    """Label of an element, whether its marks say that it is beside the article, and firmly so, and whether they name the article."""
     words: list[str] = []
+    firm = name in _FIRM_TAGS
     for mark in _MARKS.finditer(rest) if rest and "=" in rest else ():
-        words += [w.lower() for w in _WORDS.findall(mark[2] or mark[3] or mark[4] or "")]
+        value = mark[2] or mark[3] or mark[4] or ""
+        own = [w.lower() for w in _WORDS.findall(value)]
+        words += own
+        if not firm and not _FIRM.isdisjoint(own):
+            firm = any(not _STATE.fullmatch(v) and not _FIRM.isdisjoint(w.lower() for w in _WORDS.findall(v)) for v in value.split())
     found = frozenset(words)
     main = name in _MAIN_TAGS or bool(found & _MAIN)
-    aside = name in _ASIDE_TAGS or bool(found & _COMMENTS) or (not main and name != "body" and bool(found & _ASIDE))
-    return ".".join([name, *sorted(found)]), aside, main and not aside
+    aside = name != "body" and (name in _ASIDE_TAGS or bool(found & _COMMENTS) or (not main and bool(found & _ASIDE)))
+    return ".".join([name, *sorted(found)]), aside, aside and firm, main
+
+
+def _lift_marks(root: dict, firm: set[int]) -> None:
+    """Take back marks of elements that hold the article itself, such as a page-wide form or a layout with a sidebar.
+
+    An element is not beside the article if it is or holds the page's only article or main
+    element, or if it holds most of the text. Of the marks in ``firm`` (ids of elements),
+    only a main element takes one back.
+    """
+    held: dict[int, int] = {}
+    holds: dict[int, str] = {}
+
+    def weigh(node: dict) -> None:
+        chars, name = node["chars"], node["label"].split(".")[0]
+        inner = {name} if name in _MAIN_TAGS else set()
+        for part in node["parts"]:
+            weigh(part)
+            if id(part) not in firm or holds[id(part)] == "main":
+                chars += held[id(part)]
+                inner.add(holds[id(part)])
+        held[id(node)] = chars
+        holds[id(node)] = ("main" if "main" in inner else "article" if "article" in inner else "") if chars else ""
+
+    weigh(root)
+    while True:
+        rest, outside, marked = 0, False, []
+        nodes = [(root, False)]
+        while nodes:
+            node, within = nodes.pop()
+            if node["aside"]:
+                marked.append(node)
+                continue
+            within = within or node["label"].split(".")[0] in _MAIN_TAGS
+            rest += node["chars"]
+            outside = outside or (within and node["chars"] > 0)
+            nodes += [(part, within) for part in node["parts"]]
+        lifted = [
+            n
+            for n in marked
+            if (holds[id(n)] and not outside and (id(n) not in firm or holds[id(n)] == "main"))
+            or (id(n) not in firm and held[id(n)] > 2 * rest)
+        ]
+        if not lifted:
+            return
+        max(lifted, key=lambda n: (holds[id(n)] == "main", held[id(n)]))["aside"] = False
 
 
 def parse(html: str) -> tuple[dict, list[tuple[tuple[str, ...], bool, str]]]:
@@ -73,7 +128,8 @@ def parse(html: str) -> tuple[dict, list[tuple[tuple[str, ...], bool, str]]]:
     Character references are decoded, white space within a block becomes one space.
     """
     root = {"label": "", "parts": [], "chars": 0, "text": None, "aside": False, "main": False}
-    stack, names, blocks, pieces, deeper = [root], [""], [], [], 0
+    stack, names, found, pieces, deeper = [root], [""], [], [], 0
+    firm: set[int] = set()
 
     def end_block() -> None:
         text = " ".join("".join(pieces).split())
@@ -82,7 +138,7 @@ def parse(html: str) -> tuple[dict, list[tuple[tuple[str, ...], bool, str]]]:
             node = stack[-1]
             node["chars"] += len(text)
             node["text"] = text if node["text"] is None else ""
-            blocks.append((tuple(n["label"] for n in stack[1:]), any(n["aside"] for n in stack), text))
+            found.append((stack[1:], text))
 
     at = 0
     while tag := _TAG.search(html, at):
@@ -116,16 +172,19 @@ def parse(html: str) -> tuple[dict, list[tuple[tuple[str, ...], bool, str]]]:
         if len(stack) > _DEEPEST:
             deeper += 1
             continue
-        label, aside, main = _describe(name, tag["rest"] or "")
+        label, aside, firmly, main = _describe(name, tag["rest"] or "")
         if name == "header" and not any(n["main"] for n in stack):
-            aside = True
+            aside = firmly = True
         node = {"label": label, "parts": [], "chars": 0, "text": None, "aside": aside, "main": main}
+        if firmly:
+            firm.add(id(node))
         stack[-1]["parts"].append(node)
         stack.append(node)
         names.append(name)
     pieces.append(unescape(html[at:]))
     end_block()
-    return root, blocks
+    _lift_marks(root, firm)
+    return root, [(tuple(n["label"] for n in path), any(n["aside"] for n in path), text) for path, text in found]
 
 
 def merge(a: dict, b: dict) -> dict:
@@ -145,6 +204,7 @@ def merge(a: dict, b: dict) -> dict:
         "chars": a["chars"] + b["chars"],
         "pages": a.get("pages", 1) + b.get("pages", 1),
         "text": a["text"] if a["text"] == b["text"] else "",
+        "aside": a["aside"] and b["aside"],
         "optional": a.get("optional", False) or b.get("optional", False),
         "repeated": a.get("repeated", False) or b.get("repeated", False),
     }

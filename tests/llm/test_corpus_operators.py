@@ -173,6 +173,26 @@ def test_main_text_without_surroundings(spark):
     assert (found[10], found[11], found[12]) == ("a b", "", "deep")
 
 
+@pytest.mark.parametrize(
+    "opening, closing",
+    [
+        ('<div class="page has-sidebar">', "</div>"),
+        ('<article class="post comments-open">', "</article>"),
+        ("<form action=/>", "</form>"),
+        ('<form><div class="page has-sidebar"><article class="post comments-open">', "</article></div></form>"),
+        ('<div class="search"><main>', "</main></div>"),
+    ],
+)
+def test_marks_on_what_surrounds_the_whole_article_do_not_hide_it(opening, closing):
+    beside = "<nav>Home</nav><div class=sidebar>Popular</div>"
+    comments = f"<section class=comments><article class=comment>{'A long reader comment. ' * 40}</article></section>"
+    html = f"<body class=comments-open>{opening}{beside}<h1>Title</h1><p>{text_of(1, 30)}</p>{comments}{closing}<footer>Imprint</footer></body>"
+    assert wrappers.main_text(html, None) == f"Title {text_of(1, 30)}"
+    other = html.replace("Title", "Other").replace(text_of(1, 30), text_of(2, 30))
+    path = wrappers.article_path(wrappers.merge(*[wrappers._folded(wrappers.parse(h)[0]) for h in (html, other)]))
+    assert wrappers.main_text(html, path) == f"Title {text_of(1, 30)}"
+
+
 def test_repeated_groups_fold_and_missing_parts_become_optional():
     one, two = (wrappers._folded(wrappers.parse(h)[0]) for h in ("<dl><dt>a<dd>b<dt>c<dd>d</dl><hr>", "<dl><dt>a<dd>b</dl><section>x</section>"))
     assert [p["label"] for p in one["parts"][0]["parts"]] == ["dt", "dd"] and one["parts"][0]["parts"][0]["repeated"]
