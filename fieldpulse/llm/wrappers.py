@@ -5,7 +5,7 @@ neighbours, alone or as groups, fold into one element that repeats. Two trees ar
 element by element: what only one of them has becomes optional, and text that differs becomes
 a slot. Merged over all pages of a host this gives a regular expression without unions: the
 site's wrapper. Its slots show which part of the template holds the articles: an article or
-main element, or else the element whose slots hold most text outside menus, sidebars and such.
+main element, or else the lowest element with all slots outside menus, sidebars and such.
 
 Wrappers are merged in the tasks that read the pages, then by host and part, then by host, so a
 host with a third of all pages is a few small rows by the time it meets in one task.
@@ -46,6 +46,7 @@ _DEEPEST = 120
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ASIDE_TAGS = frozenset("nav footer aside form button dialog menu fieldset".split())
 _MAIN_TAGS = frozenset("article main".split())
+_HOLDERS = frozenset("body center div section td".split())
 # Words in classes, ids and roles that mark what is not the article, and those that mark the article.
 _ASIDE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
@@ -235,22 +236,39 @@ def _folded(node: dict) -> dict:
 
 def article_path(wrapper: dict) -> list[str]:
     """Path of labels to the element that holds the site's articles; [] is the whole page."""
-    found: list[tuple[int, int, list[str]]] = []
+    named: list[tuple[int, int, list[str]]] = []
+    held: dict[int, int] = {}
+    single = wrapper.get("pages", 1) == 1
 
     def visit(node: dict, path: list[str]) -> int:
-        """Characters of text below the node, outside what is beside the article."""
+        """Characters of text in and below the node, outside what is beside the article."""
         if node["aside"]:
             return 0
         # Text that every page repeats is part of the template, not of an article.
-        own = node["chars"] if node["text"] == "" or not node.get("pages", 1) > 1 else 0
-        below = [visit(p, [*path, p["label"]]) for p in node["parts"]]
-        # An element that only holds one large part is less telling than that part.
-        direct = own + sum(n for p, n in zip(node["parts"], below) if not p["parts"])
-        found.append((2 if node["label"].split(".")[0] in _MAIN_TAGS else int(node["main"]), own + sum(below) if node["main"] else direct, path))
-        return own + sum(below)
+        chars = _own(node)
+        for part in node["parts"]:
+            held[id(part)] = visit(part, [*path, part["label"]])
+            chars += held[id(part)]
+        if node["main"] and chars:
+            named.append((2 if node["label"].split(".")[0] in _MAIN_TAGS else 1, chars, path))
+        return chars
+
+    def _own(node: dict) -> int:
+        return node["chars"] if single or node["text"] == "" or not node.get("pages", 1) > 1 else 0
 
     visit(wrapper, [])
-    return max((f for f in found if f[1]), key=lambda f: f[:2], default=(0, 0, []))[2]
+    if named:
+        return max(named, key=lambda f: f[:2])[2]
+    # No element is named as the article: the lowest one that leaves no text out.
+    node, path = wrapper, []
+    while not _own(node):
+        below = [p for p in node["parts"] if held[id(p)]]
+        # A lone paragraph or heading is a part of the article; what holds it is the article.
+        if len(below) != 1 or not (below[0]["parts"] or below[0]["label"].split(".")[0] in _HOLDERS):
+            break
+        node = below[0]
+        path.append(node["label"])
+    return path
 
 
 def _within(path: tuple[str, ...], main: list[str]) -> bool:

@@ -193,6 +193,26 @@ def test_marks_on_what_surrounds_the_whole_article_do_not_hide_it(opening, closi
     assert wrappers.main_text(html, path) == f"Title {text_of(1, 30)}"
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<section id=intro><p>{0}</p></section><section id=background><h2>Background</h2><p>{1}</p><p>{2}</p></section>",
+        "<div><p>{0}</p><p>{1}</p><ul><li>{2}</li><li>{3}</li></ul></div>",
+        "<div><div><p>{0}</p></div><blockquote><p>{1}</p></blockquote><table><tr><td>{2}<td>{3}</table></div>",
+        "<table><tr><td><p>{0}</p><ol><li>{1}</ol></td></tr></table>",
+        "<div><h2>Summary</h2><p>{0}</p></div>",
+    ],
+)
+def test_pages_without_a_named_article_keep_all_its_parts(spark, body):
+    texts = [[text_of(10 * i + k, 5 + 9 * k) for k in range(4)] for i in range(4)]
+    page = "<body><nav>Home</nav>{}<div class=sidebar><p>{}</p></div><footer>Imprint</footer></body>"
+    rows = [(i, f"http://plain.example/{i}", page.format(body.format(*t), text_of(90 + i, 9))) for i, t in enumerate(texts)]
+    rows.append((4, "http://single.example/", rows[0][2]))
+    found = {r.page_id: r.main_text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    wanted = [" ".join(re.sub("<[^>]*>", " ", body.format(*t)).split()) for t in texts]
+    assert [found[i] for i in range(5)] == [*wanted, wanted[0]]
+
+
 def test_repeated_groups_fold_and_missing_parts_become_optional():
     one, two = (wrappers._folded(wrappers.parse(h)[0]) for h in ("<dl><dt>a<dd>b<dt>c<dd>d</dl><hr>", "<dl><dt>a<dd>b</dl><section>x</section>"))
     assert [p["label"] for p in one["parts"][0]["parts"]] == ["dt", "dd"] and one["parts"][0]["parts"][0]["repeated"]
