@@ -170,15 +170,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         ids, data = stored["id"].to_numpy(), np.stack(stored["vector"].to_numpy()).astype(float)
         out = []
         wanted = np.stack(asked["query"].to_numpy()).astype(float)
+        # How far a score of the matrix product may be off, for a query of length 1.
+        slack = 2 * data.shape[1] * np.finfo(float).eps * np.linalg.norm(data, axis=1)
         for a in range(0, len(asked), 256):
             scores = wanted[a : a + 256] @ data.T
             for query, vector, row in zip(asked["query_id"].iloc[a : a + 256], wanted[a : a + 256], scores):
                 row[ids == query] = -np.inf
-                best = np.flatnonzero(row >= np.partition(row, -k)[-k]) if len(row) > k else np.arange(len(row))
-                best = best[np.argsort(-row[best], kind="stable")][:k]
+                best = np.arange(len(row))
+                if len(row) > k:
+                    margin = slack * np.linalg.norm(vector)
+                    best = np.flatnonzero(row + margin >= np.partition(row - margin, -k)[-k])
                 best = best[row[best] > -np.inf]
                 # Each score from its own two vectors, so that equal vectors score exactly the same in any block.
                 exact = (data[best] * vector).sum(axis=1)
+                first = np.argsort(-exact, kind="stable")[:k]  # rows are in the order of their ids
+                best, exact = best[first], exact[first]
                 out.append(pd.DataFrame({"query_id": query, "id": ids[best], "score": exact}))
         return pd.concat(out)
 

@@ -265,3 +265,14 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark, monkeypatch):
         assert len(found[q]) == 10 and found[q] == sorted(found[q], key=lambda x: (-x[1], x[0]))
         hits += len({i for i, _ in found[q]} & set(best))
     assert len(found) == 75 and hits >= 0.9 * 750
+
+
+def test_equal_vectors_rank_by_id(spark):
+    rng = np.random.default_rng(4)
+    copied, asked = rng.normal(size=(3, 64)), rng.normal(size=(256, 64))
+    rows = [(i, copied[i % 3].tolist()) for i in range(901)]
+    queries = [(10_000 + i, v.tolist()) for i, v in enumerate(asked)]
+    vectors, queries = (spark.createDataFrame(r, "id long, vector array<double>") for r in (rows, queries))
+    found = {r.query_id: r.ids for r in neighbours.nearest(vectors, queries, 20).groupBy("query_id").agg(F.sort_array(F.collect_list("id")).alias("ids")).collect()}
+    nearest = (asked @ copied.T).argmax(axis=1)
+    assert found == {10_000 + i: list(range(n, n + 60, 3)) for i, n in enumerate(nearest)}
