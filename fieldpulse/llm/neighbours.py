@@ -5,6 +5,10 @@ equal size so that neighbours stay together, and a softmax classifier learns to
 vector's partition. The classifier then files every vector of the table under its most
 probable partition and sends each query to several; the vectors found there are ranked by
 the exact inner product.
+
+A long vector can be the nearest although others point more in the query's direction. So the
+index sees each stored vector with one more coordinate that brings it to the length of the
+longest, and each query with a 0 there: the smaller the angle then, the larger the inner product.
 """
 
 from __future__ import annotations
@@ -35,14 +39,22 @@ BLOCK_ROWS = 4_000
 class Router:
     weights: np.ndarray
     bias: np.ndarray
+    # Length of the longest stored vector.
+    longest: float
 
-    def probabilities(self, vectors: np.ndarray) -> np.ndarray:
-        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        logits = unit @ self.weights + self.bias
+    def probabilities(self, vectors: np.ndarray, stored: bool) -> np.ndarray:
+        logits = _unit(vectors, self.longest if stored else 0.0) @ self.weights + self.bias
         e = np.exp(logits - logits.max(axis=1, keepdims=True))
         return e / e.sum(axis=1, keepdims=True)
 
 
+def _unit(vectors: np.ndarray, length: float) -> np.ndarray:
+    """The vectors with one more coordinate that brings shorter ones to ``length``, scaled to length 1."""
+    more = np.sqrt(np.maximum(length**2 - (vectors**2).sum(axis=1), 0))
+    longer = np.column_stack([vectors, more])
+    return longer / np.linalg.norm(longer, axis=1, keepdims=True)
+
+
 def _graph(unit: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` nearest other rows of each row."""
     found = np.empty((len(unit), k), np.int32)
@@ -84,7 +96,7 @@ def _partition(unit: np.ndarray, graph: np.ndarray, parts: int, rounds: int = 12
     return part
 
 
-def _router(unit: np.ndarray, part: np.ndarray, parts: int, steps: int = 300) -> Router:
+def _router(unit: np.ndarray, part: np.ndarray, parts: int, longest: float, steps: int = 300) -> Router:
     """Softmax regression from vectors to parts, by full-batch gradient descent with momentum."""
     weights = 8.0 * np.stack([unit[part == p].mean(axis=0) if (part == p).any() else np.zeros(unit.shape[1]) for p in range(parts)], axis=1)
     bias = np.zeros(parts)
@@ -97,7 +109,7 @@ def _router(unit: np.ndarray, part: np.ndarray, parts: int, steps: int = 300) ->
         speed_w = 0.9 * speed_w - 4.0 * (unit.T @ p / len(unit) + 1e-5 * weights)
         speed_b = 0.9 * speed_b - 1.0 * p.mean(axis=0)
         weights, bias = weights + speed_w, bias + speed_b
-    return Router(weights, bias)
+    return Router(weights, bias, longest)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -108,18 +120,18 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def fit_router(vectors: DataFrame, rows: int, sample: int = SAMPLE, partition_rows: int = PARTITION_ROWS) -> Router:
-    """Fit on the ``sample`` distinct vectors with the smallest hashes, for a table of ``rows`` vectors."""
+def fit_router(vectors: DataFrame, rows: int, longest: float, sample: int = SAMPLE, partition_rows: int = PARTITION_ROWS) -> Router:
+    """Fit on the ``sample`` distinct vectors with the smallest hashes, for a table of ``rows`` vectors up to ``longest``."""
     order = F.xxhash64("vector")
     taken = vectors.select("vector").distinct().orderBy(order, "vector").limit(sample).collect()
     data = np.array([r["vector"] for r in taken], np.float64)
     parts = int(min(MOST_PARTITIONS, max(1, rows // partition_rows), max(1, len(data) // 8)))
     if parts == 1:
         width = data.shape[1] if len(data) else 1
-        return Router(np.zeros((width, 1)), np.zeros(1))
-    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+        return Router(np.zeros((width + 1, 1)), np.zeros(1), longest)
+    unit = _unit(data, longest)
     part = _partition(unit, _graph(unit.astype(np.float32), min(GRAPH_NEIGHBOURS, len(unit) - 1)), parts)
-    return _router(unit, part, parts)
+    return _router(unit, part, parts, longest)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -134,18 +146,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     ensure_on_executors(spark)
     vectors, queries = (usable(df).select("id", "vector").distinct() for df in (vectors, queries))
     queries = queries.toDF("query_id", "query")
-    rows = vectors.count()
-    router = spark.sparkContext.broadcast(fit_router(vectors, rows))  # MOST_PARTITIONS columns at most
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    table = vectors.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.max(square)).alias("longest")).first()
+    router = spark.sparkContext.broadcast(fit_router(vectors, table["rows"], table["longest"] or 0.0))  # MOST_PARTITIONS columns at most
 
     def file(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for column in batches:
-            yield pd.Series(router.value.probabilities(np.stack(column.to_numpy()).astype(float)).argmax(axis=1)) if len(column) else pd.Series([], dtype="int32")
+            yield pd.Series(router.value.probabilities(np.stack(column.to_numpy()).astype(float), stored=True).argmax(axis=1)) if len(column) else pd.Series([], dtype="int32")
 
     def send(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for column in batches:
             chosen = []
             if len(column):
-                p = router.value.probabilities(np.stack(column.to_numpy()).astype(float))
+                p = router.value.probabilities(np.stack(column.to_numpy()).astype(float), stored=False)
                 order = np.argsort(-p, axis=1)
                 reached = np.cumsum(np.take_along_axis(p, order, axis=1), axis=1)
                 count = np.maximum((reached < REACH).sum(axis=1) + 1, LEAST_PROBES)

@@ -276,3 +276,16 @@ def test_equal_vectors_rank_by_id(spark):
     found = {r.query_id: r.ids for r in neighbours.nearest(vectors, queries, 20).groupBy("query_id").agg(F.sort_array(F.collect_list("id")).alias("ids")).collect()}
     nearest = (asked @ copied.T).argmax(axis=1)
     assert found == {10_000 + i: list(range(n, n + 60, 3)) for i, n in enumerate(nearest)}
+
+
+def test_neighbours_of_very_unequal_lengths(spark, monkeypatch):
+    monkeypatch.setattr(neighbours.fit_router, "__defaults__", (1000, 50))
+    rng = np.random.default_rng(8)
+    data = rng.normal(size=(2000, 24))
+    data *= np.exp(rng.normal(size=(2000, 1))) / np.linalg.norm(data, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "id long, vector array<double>")
+    found = {(r.query_id, r.id) for r in neighbours.nearest(df, df.where("id % 20 = 0"), 10).collect()}
+    scores = data[::20] @ data.T
+    scores[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    true = {(20 * i, int(j)) for i, row in enumerate(scores) for j in np.argsort(-row)[:10]}
+    assert len(found & true) >= 0.98 * len(true)
