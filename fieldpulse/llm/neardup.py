@@ -21,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldpulse.llm import textarrays as ta
@@ -40,7 +40,7 @@ _NO_ID = (1 << 63) - 1
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(1, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)
-_SIGNED = "node bigint, n_shingles bigint, set_a bigint, set_b bigint, signature binary, bands array<bigint>"
+_SIGNED = "id bigint, text_hash bigint, n_shingles bigint, set_a bigint, set_b bigint, signature binary, bands array<bigint>"
 
 
 def shingle_sets(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +96,8 @@ def _sign(words: int):
                 bands = bands * np.uint64(64) + np.arange(BANDS, dtype=np.uint64)
                 yield pd.DataFrame(
                     {
-                        "node": pdf["node"].to_numpy()[a:b],
+                        "id": pdf["id"].to_numpy()[a:b],
+                        "text_hash": pdf["text_hash"].to_numpy()[a:b],
                         "n_shingles": sizes,
                         "set_a": marks[:, 0].view(np.int64),
                         "set_b": marks[:, 1].view(np.int64),
@@ -129,7 +130,7 @@ def _links(percent: int):
 
     def link(pdf: pd.DataFrame) -> pd.DataFrame:
         """Links that connect what is similar in one block; ``component`` tells what is connected already."""
-        pdf = pdf.drop_duplicates(["node", "set_a"])
+        pdf = pdf.drop_duplicates("node")
         n = len(pdf)
         signature = np.frombuffer(b"".join(pdf["signature"]), np.uint8).reshape(n, -1)
         sets = [np.frombuffer(x, np.uint64) for x in pdf["shingles"]]
@@ -170,47 +171,55 @@ def _links(percent: int):
     return link
 
 
+def text_hash(text: str = "text") -> Column:
+    """Tells texts with one id apart."""
+    return F.xxhash64(text)
+
+
 def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Groups of texts linked by ``100 * shared shingles >= percent * all shingles``.
 
-    Returns one row per row of ``documents`` (doc_id, text): doc_id, n_shingles, component_id
-    (the smallest id of the group) and kept (whether this is that document). Null, empty and
-    blank texts have no shingles and stay alone. Rows that repeat an id are rows of their own
-    here too; a null id sorts last and has a null component where it is alone.
+    Returns one row per row of ``documents`` (doc_id, text): doc_id, text_hash (``text_hash()``
+    of the text), n_shingles, component_id (the smallest id of the group) and kept (whether this
+    is the group's document with that id). Null, empty and blank texts have no shingles and stay
+    alone. Groups go by the texts only: rows without an id or with a repeated one are documents
+    of their own. A null id sorts last, so a group's component is null where no member has an
+    id; of different texts with the smallest id one is kept, of rows equal in both all are.
     """
     ensure_on_executors(documents.sparkSession)
-    keyed = documents.select(F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("node"), "text")
+    keyed = documents.select(F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("id"), text_hash().alias("text_hash"), "text")
     signed = written(keyed.mapInPandas(_sign(words), _SIGNED), "signed")
     classes = written(
-        signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min(F.struct("node", "signature", "bands")).alias("c")).select(
-            "set_a", "set_b", "c.*"
-        ),
+        signed.where("n_shingles > 0")
+        .groupBy("set_a", "set_b")
+        .agg(F.min(F.struct("id", "text_hash", "signature", "bands")).alias("c"))
+        .select("set_a", "set_b", "c.*", F.monotonically_increasing_id().alias("node")),
         "classes",
     )
     banded = classes.select("node", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("_m")).where("b != _m").select("band", "b")
     clusters = components(banded.join(buckets, "band").select(F.col("node").alias("a"), "b"))
     members = written(
-        clusters.join(classes.select("node", "set_a", "signature"), "node").select("node", "component", "set_a", "signature"), "members"
+        clusters.join(classes.select("node", "id", "text_hash", "signature"), "node").select("node", "component", "id", "text_hash", "signature"),
+        "members",
     )
 
     def add_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
+            pdf = pdf.drop_duplicates("node")  # repeated rows
             texts = pdf["text"].tolist()
             for a, b in ta.slices(texts, 1_000_000):
                 sets, bounds = shingle_sets(texts[a:b], words)
                 part = pdf.iloc[a:b].drop(columns="text")
                 part["shingles"] = [sets[bounds[i] : bounds[i + 1]].tobytes() for i in range(b - a)]
-                mixed = [(s ^ (s >> np.uint64(32))) * _FACTORS[0] for s in np.split(sets, bounds[1:-1])]
-                own = np.array([np.add.reduce(m ^ (m >> np.uint64(29))) for m in mixed], np.uint64).view(np.int64)
-                yield part[own == part["set_a"].to_numpy()]  # not another text under the same id
+                yield part
 
     sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    fields = "node bigint, cluster bigint, blocks int, set_a bigint, signature binary, shingles binary"
+    fields = "node bigint, cluster bigint, blocks int, signature binary, shingles binary"
     sets = written(
         keyed.where(F.col("text").isNotNull())
-        .join(members.join(sizes, "component").withColumnRenamed("component", "cluster"), "node")
-        .select("node", "cluster", "blocks", "set_a", "signature", "text")
+        .join(members.join(sizes, "component").withColumnRenamed("component", "cluster"), ["id", "text_hash"])
+        .select("node", "cluster", "blocks", "signature", "text")
         .mapInPandas(add_sets, fields),
         "shingle-sets",
     )
@@ -222,13 +231,20 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     if not large.isEmpty():
         links = links.union(_across_blocks(large, links, link, edge))
     groups = components(links)
-    whole = classes.select("set_a", "set_b", F.col("node").alias("_class")).join(groups, F.col("_class") == F.col("node"), "left").select(
-        "set_a", "set_b", F.coalesce("component", "_class").alias("_component")
+    # Groups of several classes, with the document that each keeps.
+    linked = written(groups.join(classes.select("node", "set_a", "set_b", "id", "text_hash"), "node"), "linked")
+    first = linked.groupBy("component").agg(F.min(F.struct("id", "text_hash")).alias("_linked"))
+    linked = linked.join(first, "component").select("set_a", "set_b", "_linked")
+    own = F.struct("id", "text_hash")
+    whole = classes.select("set_a", "set_b", own.alias("_class")).join(linked, ["set_a", "set_b"], "left").select(
+        "set_a", "set_b", F.coalesce("_linked", "_class").alias("_first")
     )
-    component = F.nullif(F.coalesce("_component", "node"), F.lit(_NO_ID))
-    doc_id = F.nullif(F.col("node"), F.lit(_NO_ID))
-    return signed.join(whole, ["set_a", "set_b"], "left").select(
-        doc_id.alias("doc_id"), "n_shingles", component.alias("component_id"), doc_id.eqNullSafe(component).alias("kept")
+    return signed.join(whole, ["set_a", "set_b"], "left").withColumn("_first", F.coalesce("_first", own)).select(
+        F.nullif("id", F.lit(_NO_ID)).alias("doc_id"),
+        "text_hash",
+        "n_shingles",
+        F.nullif("_first.id", F.lit(_NO_ID)).alias("component_id"),
+        (F.col("_first") == own).alias("kept"),
     )
 
 

@@ -133,7 +133,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 of 100 three-word shingles with another member."""
-    return neardup.near_duplicates(read_table(spark, tables_dir, "documents"), words=3, percent=85)
+    found = neardup.near_duplicates(read_table(spark, tables_dir, "documents"), words=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

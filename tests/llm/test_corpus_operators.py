@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fieldpulse.llm import graph, language, mixing, neardup, neighbours, packing, personal, quality, simhash, warc, wrappers
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -63,6 +64,17 @@ def test_near_duplicates_of_repeated_and_null_ids(spark):
     assert neardup.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    near = lambda seed: text_of(seed, 200) + " changed"
+    rows = [(1, text_of(1, 200)), (None, near(1)), (None, text_of(2, 200)), (None, near(2)), (None, text_of(3, 200)), (None, text_of(3, 200))]
+    rows += [(7, text_of(4, 200)), (7, text_of(5, 200)), (8, near(5)), (5, near(4)), (9, text_of(6, 200)), (9, near(6))]
+    docs = spark.createDataFrame([(i, t, "en", f"source {n}") for n, (i, t) in enumerate(rows)], DOCUMENTS)
+    kept = corpus_pipeline.keep_distinct(spark, docs, "").collect()
+    group = {t: seed for seed in range(1, 7) for t in (text_of(seed, 200), near(seed))}
+    found = sorted((group[r.text], r.doc_id or 0) for r in kept)
+    assert found == [(1, 1), (2, 0), (3, 0), (4, 5), (5, 7), (6, 9)]
+
+
 def test_fingerprints_follow_the_text(spark):
     base = text_of(3, 300)
     rows = [(1, base, base), (2, base, base + " more"), (3, base, text_of(4, 300)), (4, None, ""), (5, "word", "word"), (5, "word", "word")]
