@@ -22,7 +22,8 @@ from fieldpulse.sources.tables import numbered
 
 # Slots of the hash order within a source: a bound on the rows that describe one source.
 SLOTS = 1 << 14
-NEWTON_STEPS = 80
+# A step moves a multiplier by 1 at most, and no logarithm of a positive double is further from 0 than 745.
+NEWTON_STEPS = 760
 
 
 def word_count(text: str = "text") -> Column:
@@ -68,7 +69,7 @@ def share_out(sources: DataFrame, total_share: float, most_times: float, weights
 def tilt(targets: DataFrame) -> DataFrame:
     """``targets`` with the document ``rate`` of each source, by Newton's method on the dual."""
     def step(x, _):
-        return x + F.col("target") / (F.col("source_size") * F.exp(x)) - 1
+        return x + F.least(F.lit(1.0), F.col("target") / (F.col("source_size") * F.exp(x)) - 1)
     multiplier = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step)
     solvable = (F.col("source_size") > 0) & (F.col("target") > 0)
     return targets.withColumn("rate", F.when(solvable, F.exp(multiplier)).otherwise(0.0))

@@ -111,6 +111,12 @@ def test_sources_meet_their_targets(spark):
     assert mixing.mix(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_rates_meet_targets_far_from_the_sizes(spark):
+    times = [1e-40, 0.01, 1.0, 2.0, 100.0, 1e6]
+    targets = spark.createDataFrame([(str(t), 10, 10 * t) for t in times], "source string, source_size long, target double")
+    assert {r.source: r.rate for r in mixing.tilt(targets).collect()} == pytest.approx({str(t): t for t in times}, rel=1e-9, abs=0)
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     # Made-up texts: special-token names, runs of white space, an empty and a long one.
     texts = [None, "", "It's  two\n\n spaces ", "a <|endoftext|> b", "Ünï cödé 12345!!", "word " * 5000, *[text_of(i, 200) for i in range(20)]]
