@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpulse.llm import language, mixing, neardup, neighbours, packing, personal, quality, simhash, warc, wrappers
+from fieldpulse.llm import frequentlines, language, mixing, neardup, neighbours, packing, personal, quality, simhash, warc, whitening, wrappers
 from fieldpulse.llm.common import held_out, written
 from fieldpulse.session import new_run_dir
 from fieldpulse.sources.tables import numbered, read_table
@@ -156,3 +156,28 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wrappers.extract(read_table(spark, tables_dir, "pages")).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 32 directions in which the table varies most, in units of its spread there.
+
+    ``deviation`` is null where the exact number doesn't fit a long.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    explained = F.array(*map(F.lit, model.explained)) if model.explained else F.array().cast("array<double>")
+    return whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(model.identity_error).cast("double").alias("identity_error"),
+    )
+
+
+def documents_without_frequent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that ten documents or more have, as a digest of what stays."""
+    kept = frequentlines.drop_frequent_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"), least=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
