@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldpulse.functions.values import achievement_status, num, ratio, round_agg, strip
+from fieldpulse.operators.indicators import one_per_obs
 from fieldpulse.session import shared_dir
 from fieldpulse.sources.tables import numbered
 
@@ -129,3 +131,28 @@ def logframe_hierarchy(entries: DataFrame) -> DataFrame:
         F.when(F.col("path").isNotNull(), F.size("path") - 1).alias("depth"),
         "path",
     )
+
+
+def logframe_progress(logframes: DataFrame, entries: DataFrame, obs: DataFrame) -> DataFrame:
+    """Each framework entry's indicator with what its programme has reported for it so far.
+
+    Indicators are the same if their names differ only in case and white space around them.
+    Reports are summed per programme and name before they meet the entries, so an indicator that
+    many rows report or many entries share stays one row in the join. Entries without an indicator
+    or of unknown frameworks are left out; those without reports have no total and no status.
+    """
+    same = lambda c: F.lower(strip(c))
+    reported = (
+        one_per_obs(obs, ["programme_id", "indicator_name", "achieved"])
+        .groupBy("programme_id", same("indicator_name").alias("_name"))
+        .agg(F.count(F.lit(1)).alias("_reports"), F.sum(num("achieved")).alias("total_achieved"))
+    )
+    frames = logframes.select(F.col("id").alias("logframe_id"), "programme_id")
+    listed = entries.select(F.col("id").alias("entry_id"), "logframe_id", "level", "indicator", "baseline", "target", same("indicator").alias("_name"))
+    joined = listed.filter(F.col("_name") != "").join(frames, "logframe_id").join(reported, ["programme_id", "_name"], "left")
+    pct = F.when(F.col("target") > 0, round_agg(ratio(F.col("total_achieved"), F.col("target")) * 100)).otherwise(F.lit(0.0))
+    return joined.withColumn("pct_of_target", F.when(F.col("_reports").isNotNull(), pct)).select(
+        "entry_id", "logframe_id", "programme_id", "level", "indicator", "baseline", "target",
+        F.coalesce("_reports", F.lit(0)).cast("long").alias("reports"), "total_achieved", "pct_of_target",
+        F.when(F.col("_reports").isNotNull(), achievement_status(F.col("pct_of_target"))).alias("status"),
+    )

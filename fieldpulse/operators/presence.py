@@ -20,20 +20,15 @@ def in_period(three_w: DataFrame, reporting_period: str | None) -> DataFrame:
     return three_w.filter(F.col("reporting_period") == reporting_period)
 
 
-def location_presence(three_w: DataFrame, activities: str = "non_null") -> DataFrame:
-    """Per non-null admin1: distinct organisations and sectors, activities, people reached.
-
-    ``activities='rows'`` counts every row of the place; ``'non_null'`` counts rows with
-    a non-null activity.
-    """
-    act = F.count(F.lit(1)) if activities == "rows" else F.count("activity")
+def location_presence(three_w: DataFrame) -> DataFrame:
+    """Per non-null admin1: distinct organisations and sectors, named activities, people reached."""
     out = (
         three_w.filter(F.col("admin1").isNotNull())
         .groupBy("admin1")
         .agg(
             F.count_distinct("organisation").alias("organisations"),
             F.count_distinct("sector").alias("sectors"),
-            act.alias("activities"),
+            F.count("activity").alias("activities"),
             sum_or_zero("beneficiaries_reached").alias("people_reached"),
         )
     )
@@ -46,13 +41,13 @@ def coverage_label(orgs):
 
 def presence_by_place(three_w: DataFrame) -> DataFrame:
     """Presence per place with its coverage label (null when two or more organisations)."""
-    out = location_presence(three_w, activities="rows")
+    out = location_presence(three_w)
     return out.withColumn("coverage", coverage_label(F.col("organisations")))
 
 
 def coverage_gaps(three_w: DataFrame) -> DataFrame:
     """Places served by fewer than two organisations, labelled by gap type."""
-    out = location_presence(three_w, activities="non_null").filter(F.col("organisations") < 2)
+    out = location_presence(three_w).filter(F.col("organisations") < 2)
     return out.withColumn("gap_type", coverage_label(F.col("organisations")))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldpulse.functions.values import null_if_missing
 from fieldpulse.operators import indicators as ind
-from fieldpulse.operators import risk
+from fieldpulse.operators import anomalies, risk
 from fieldpulse.session import new_run_dir
 from fieldpulse.sources.tables import read_table
 
@@ -60,6 +60,10 @@ def indicator_grouping_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ind.grouping_sets_summary(_obs(spark, tables_dir))
 
 
+def indicator_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.indicator_anomalies(_obs(spark, tables_dir))
+
+
 def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     return ind.preview(_obs(spark, tables_dir), n)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldpulse.operators import mapping as mp
@@ -38,8 +38,7 @@ def indicator_upload_ingest(
     return landed.select(*land.INDICATOR_COLUMNS)
 
 
-def survey_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sv.survey_to_indicators(sv.flatten_submissions(read_table(spark, tables_dir, "survey_submissions")))
+SURVEY_COLUMNS = ("submission_uuid", "form_uid", "submission_id", "indicator_name", "sector", "target", "achieved", "location", "submitted")
 
 
 def survey_submission_ingest(
@@ -47,15 +46,53 @@ def survey_submission_ingest(
 ) -> DataFrame:
     """Flatten landed survey pages into indicator rows and append the new ones.
 
-    Rows are keyed by submission uuid, so a rerun over the same pages adds nothing. The
-    table may be the one that uploads and other imports are appended to.
+    A submission that is sent again replaces its earlier form, also if the pages come in several
+    runs or in another order. The table may be the one that uploads and other imports are
+    appended to. Returns these pages' submissions as they stand in the table.
     """
     target = indicators_table or f"{new_run_dir(spark, 'survey-ingest')}/indicators"
-    rows = survey_rows(spark, tables_dir)
+    latest = sv.latest_submissions(sv.flatten_submissions(read_table(spark, tables_dir, "survey_submissions")))
+    rows = sv.survey_to_indicators(latest, keep=["_revision"]).withColumnRenamed("_revision", "revision")
     keyed = rows.withColumns({"record_key": land.record_key("survey", "submission_uuid"), "data_source": F.lit("Survey")})
     land.append_indicators(spark, keyed, target)
     landed = land.read_indicators(spark, target).join(keyed.select("record_key"), "record_key", "left_semi")
-    return landed.select(*rows.columns)
+    return landed.select(*SURVEY_COLUMNS)
+
+
+def catalogue_resource_ingest(spark: SparkSession, tables_dir: str, indicators_table: str, sector: str = "") -> None:
+    """Append the loadable resources of a catalogue dump to the indicators table, with their size as the value.
+
+    Of resources that share an id the first by name, then by size, counts; those without one are left out.
+    """
+    first = Window.partitionBy("resource_id").orderBy("resource_name", "size")
+    resources = (
+        cat.catalog_resources(_packages(spark, tables_dir))
+        .filter("loadable and resource_id is not null")
+        .withColumn("_place", F.row_number().over(first))
+        .filter("_place = 1")
+        .withColumn("record_key", land.record_key("catalogue", "resource_id"))
+    )
+    rows = cat.external_to_indicators(resources, "resource_name", "size", sector, keep=["record_key"])
+    land.append_indicators(spark, rows, indicators_table)
+
+
+def indicator_consolidation_run(
+    spark: SparkSession, tables_dir: str, indicators_table: str | None = None, quarantine_table: str | None = None, sector: str = ""
+) -> DataFrame:
+    """Bring uploads, survey submissions and open data into one indicators table and return it.
+
+    Each import only adds what the table doesn't hold yet, so any of them can run again, in any
+    order. Uploads with unreadable measures are quarantined. ``sector`` is that of the open data.
+    """
+    run = new_run_dir(spark, "indicator-consolidation")
+    target = indicators_table or f"{run}/indicators"
+    indicator_upload_ingest(spark, tables_dir, target, quarantine_table or f"{run}/quarantine")
+    survey_submission_ingest(spark, tables_dir, target)
+    catalogue_resource_ingest(spark, tables_dir, target, sector)
+    return land.read_indicators(spark, target).select(
+        "record_key", "programme_id", "indicator_code", "indicator_name", "sector", "target", "achieved",
+        *[F.coalesce(c, F.lit("")).alias(c) for c in ("reporting_period", "location", "notes")], "data_source",
+    )
 
 
 def external_table_ingest(

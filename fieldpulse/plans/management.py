@@ -38,6 +38,10 @@ def budget_quarter_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bud.budget_quarter_plan(*_budget(spark, tables_dir))
 
 
+def budget_burn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bud.budget_burn_rate(*_budget(spark, tables_dir))
+
+
 def programme_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bud.programme_list(read_table(spark, tables_dir, "budget_lines"))
 
@@ -131,6 +135,11 @@ def presence_bulk_import(
     )
 
 
+def logframe_progress_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = (read_table(spark, tables_dir, t) for t in ("logframes", "logframe_entries", "indicator_obs"))
+    return lf.logframe_progress(*tables)
+
+
 def logframe_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one export per framework (partitioned by logframe_id) and return it."""
     out = output_dir or new_run_dir(spark, "logframe-export")

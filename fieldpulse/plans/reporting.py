@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldpulse.operators import budget as bud
 from fieldpulse.operators import indicators as ind
+from fieldpulse.operators import quarters
 from fieldpulse.operators import reporting as rp
 from fieldpulse.operators import risk
 from fieldpulse.session import new_run_dir
@@ -58,12 +59,7 @@ def programme_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = _obs(spark, tables_dir)
     overall = ind.overall_summary(obs).select("programme_id", "total_indicators", "off_track", "overall_pct")
     high = risk.risk_summary(obs).select("programme_id", F.col("high").alias("high_risk"))
-    names = (
-        read_table(spark, tables_dir, "logframes")
-        .filter(F.col("programme_id").isNotNull())
-        .groupBy("programme_id")
-        .agg(F.min("programme_name").alias("programme_name"))
-    )
+    names = quarters.framework_names(read_table(spark, tables_dir, "logframes"))
     kpis = bud.budget_kpis(
         bud.budget_tracking(read_table(spark, tables_dir, "budget_lines"), read_table(spark, tables_dir, "expenditure"))
     ).select("programme_name", "total_budget", "total_spent", "overall_utilisation")
@@ -80,3 +76,8 @@ def programme_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
         "total_spent",
         "overall_utilisation",
     )
+
+
+def programme_quarter_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = (read_table(spark, tables_dir, t) for t in ("indicator_obs", "logframes", "budget_lines", "expenditure"))
+    return quarters.programme_quarter_review(*tables)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldpulse.operators import masking
 from fieldpulse.operators import privacy as pv
 from fieldpulse.operators import textscan as ts
 from fieldpulse.session import new_run_dir
@@ -91,3 +94,26 @@ def document_security_audit(
     corpus = spark.read.parquet(f"{out}/corpus_statistics")
     ts.findings_summary(findings, corpus).write.mode("errorifexists").parquet(f"{out}/findings_summary")
     return findings
+
+
+def personal_data_masking_run(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, secret: str | None = None
+) -> DataFrame:
+    """Write copies of indicator, audit and activity data that can be shared, and return the cells that were masked.
+
+    Contact names get codes that depend on ``secret``. Pass the same one to get the same codes in
+    every run; without it, each run draws a new one and forgets it.
+    """
+    out = output_dir or new_run_dir(spark, "shareable")
+    tables = read_tables(spark, tables_dir, ["indicator_obs", "audit_logs", "three_w"])
+    sources = {
+        "indicator_obs": (tables["indicator_obs"].distinct(), "obs_id", "notes"),
+        "audit_logs": (tables["audit_logs"], "id", "details"),
+    }
+    cells = []
+    for name, (rows, record_id, column) in sources.items():
+        masking.with_contacts_masked(rows, column).drop("emails", "phones").write.mode("errorifexists").parquet(f"{out}/{name}")
+        texts = tables[name].select(record_id, column).distinct()
+        cells.append(masking.masked_cells(masking.with_contacts_masked(texts, column), name, record_id, column))
+    masking.shareable_presence(tables["three_w"], secret or token_hex(32)).write.mode("errorifexists").parquet(f"{out}/three_w")
+    return cells[0].unionByName(cells[1])

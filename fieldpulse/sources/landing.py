@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from fieldpulse.functions.rules import UPLOAD_EXTENSIONS
 from fieldpulse.functions.values import is_missing, is_numeral, null_if_missing, parse_numeral, text_bytes
-from fieldpulse.sources.writes import append_records
+from fieldpulse.sources.writes import append_revisions, conform, latest_revisions
 
 # Text cells of a landed indicator row (the upload path and ids are not cells).
 INDICATOR_TEXT = (
@@ -20,8 +20,12 @@ INDICATOR_COLUMNS = (
 )
 
 # The indicators table that every import appends to. ``record_key`` names the import and the
-# row's id there; columns that an import doesn't know are null.
+# row's id there; columns that an import doesn't know are null. Records that can be delivered
+# again in another form carry a ``revision``: the latest one counts, whatever order they come in.
 _TEXT, _LONG, _DOUBLE, _TIME = StringType(), LongType(), DoubleType(), TimestampType()
+REVISION = StructType(
+    [StructField("fetched_at", _TIME), StructField("page_no", _LONG), StructField("form_uid", _TEXT), StructField("place", IntegerType())]
+)
 INDICATORS_TABLE = StructType(
     [
         StructField(name, dtype)
@@ -29,7 +33,7 @@ INDICATORS_TABLE = StructType(
             "record_key": _TEXT, "obs_id": _LONG, "programme_id": _LONG, "source_file": _TEXT, "row_no": _LONG,
             "indicator_code": _TEXT, "indicator_name": _TEXT, "sector": _TEXT, "target": _DOUBLE, "achieved": _DOUBLE,
             "reporting_period": _TEXT, "location": _TEXT, "notes": _TEXT, "data_source": _TEXT, "uploaded_at": _TIME,
-            "submission_uuid": _TEXT, "form_uid": _TEXT, "submission_id": _LONG, "submitted": _TEXT,
+            "submission_uuid": _TEXT, "form_uid": _TEXT, "submission_id": _LONG, "submitted": _TEXT, "revision": REVISION,
         }.items()
     ]
 )
@@ -41,12 +45,17 @@ def record_key(kind: str, *ids: str) -> Column:
 
 
 def append_indicators(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Append rows with a ``record_key`` to the indicators table, those whose key it holds left out."""
-    append_records(spark, rows, path, INDICATORS_TABLE, key="record_key", partition_by=["programme_id"])
+    """Append rows with a ``record_key`` to the indicators table.
+
+    Rows whose key the table holds are left out, unless they are a later revision. No stored row
+    is rewritten; readers see the latest revision of each key.
+    """
+    append_revisions(spark, conform(rows, INDICATORS_TABLE), path, "record_key", "revision", partition_by=["programme_id"])
 
 
 def read_indicators(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(INDICATORS_TABLE).parquet(path)
+    """The indicators table with one row per key, from the latest revision of records that have any."""
+    return latest_revisions(spark.read.schema(INDICATORS_TABLE).parquet(path), "record_key", "revision")
 
 
 def typed_indicators(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,23 +109,28 @@ def file_manifest(obs: DataFrame, cell_columns) -> DataFrame:
 
 
 def folder_manifest(spark, path: str) -> DataFrame:
-    """Every file under ``path`` with its size in bytes, without reading the contents."""
+    """Every file under ``path``, named from there on, with its size in bytes; contents aren't read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.select(F.col("path").alias("source_file"), F.col("length").cast("bigint").alias("length"))
+    below = F.split_part("path", F.lit(path.rstrip("/") + "/"), F.lit(2))
+    return listing.select(below.alias("source_file"), F.col("length").cast("bigint").alias("length"))
 
 
 def safe_name(path):
-    """Last path segment without '../', '..\\' or NUL, restricted to [a-zA-Z0-9_.-]."""
+    """A file name that keeps the whole path apart from '../', '..\\' and NUL, with '_' for all but [a-zA-Z0-9_.-]."""
     cleaned = F.replace(F.replace(F.replace(path, F.lit("../"), F.lit("")), F.lit("..\\"), F.lit("")), F.lit("\x00"), F.lit(""))
-    segment = F.substring_index(cleaned, "/", -1)
-    name = F.substring(F.regexp_replace(segment, r"[^a-zA-Z0-9_.\-]", "_"), 1, 255)
+    name = F.substring(F.regexp_replace(cleaned, r"[^a-zA-Z0-9_.\-]", "_"), 1, 255)
     return F.when(F.coalesce(F.length(name), F.lit(0)) == 0, F.lit("unknown_file")).otherwise(name)
 
 
+def extension(name):
+    """What follows the last '.' of a file name, in lower case; '' without one."""
+    return F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1))).otherwise("")
+
+
 def screen_files(manifest: DataFrame, limit_mib: int = 10) -> DataFrame:
     """Safe name, extension and reject reason (bad extension, too large) per file."""
     named = manifest.withColumn("safe_name", safe_name(F.col("source_file")))
-    named = named.withColumn("extension", F.lower(F.substring_index(F.col("safe_name"), ".", -1)))
+    named = named.withColumn("extension", extension(F.col("safe_name")))
     reason = F.when(~F.col("extension").isin(*UPLOAD_EXTENSIONS), F.lit("bad_extension")).when(
         F.col("length") > limit_mib * 1048576, F.lit("too_large")
     )

@@ -8,7 +8,9 @@ last '/'; when two names collide the first in field order is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -33,27 +35,39 @@ def flatten_submissions(pages: DataFrame) -> DataFrame:
     """One row per submission with flattened, prefix-free column names.
 
     The page's ``form_uid``, ``page_no`` and ``fetched_at`` are kept as
-    ``_form_uid``, ``_page_no`` and ``_fetched_at``.
+    ``_form_uid``, ``_page_no`` and ``_fetched_at``, its place on the page as ``_place``.
     """
     element = pages.schema["results"].dataType.elementType
     subs = pages.select(
         F.col("form_uid").alias("_form_uid"),
         F.col("page_no").alias("_page_no"),
         F.col("fetched_at").alias("_fetched_at"),
-        F.explode("results").alias("s"),
+        F.posexplode("results").alias("_place", "s"),
     )
-    seen, cols = {"_form_uid", "_page_no", "_fetched_at"}, []
+    seen, cols = {"_form_uid", "_page_no", "_fetched_at", "_place"}, []
     for path, _ in _leaves(element):
         short = path.split("/")[-1]
         if short in seen:
             continue
         seen.add(short)
         cols.append(_ref(f"s.{path}").alias(short))
-    return subs.select("_form_uid", "_page_no", "_fetched_at", *cols)
+    return subs.select("_form_uid", "_page_no", "_fetched_at", "_place", *cols)
+
+
+def latest_submissions(flat: DataFrame) -> DataFrame:
+    """One row per submission uuid, the one fetched last, with ``_revision`` to compare it with other fetches.
+
+    Of those fetched together the last one counts, by page, form and place on the page. Submissions
+    without a uuid can't be told apart and are left out.
+    """
+    revision = F.struct(F.col("_fetched_at").alias("fetched_at"), F.col("_page_no").alias("page_no"), F.col("_form_uid").alias("form_uid"), F.col("_place").alias("place"))
+    known = flat.filter(F.col("_uuid").isNotNull()).withColumn("_revision", revision)
+    newest = Window.partitionBy("_uuid").orderBy(F.col("_revision").desc())
+    return known.withColumn("_age", F.row_number().over(newest)).filter("_age = 1").drop("_age")
 
 
-def survey_to_indicators(flat: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
-    """Submissions in the standard indicator shape, measures coerced (unreadable is 0)."""
+def survey_to_indicators(flat: DataFrame, mapping: dict[str, str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Submissions in the standard indicator shape, measures coerced (unreadable is 0), then the columns in ``keep``."""
     m = {"indicator_name": "indicator", "sector": "sector", "target": "target",
          "achieved": "achieved", "location": "admin1", "submitted": "_submission_time"}
     m.update(mapping or {})
@@ -70,6 +84,7 @@ def survey_to_indicators(flat: DataFrame, mapping: dict[str, str] | None = None)
         num(F.col(f"`{m['achieved']}`")).alias("achieved"),
         F.col(f"`{m['location']}`").alias("location"),
         F.col(f"`{m['submitted']}`").alias("submitted"),
+        *keep,
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,13 +43,41 @@ def append_new(
     new_rows = rows
     if existing is not None:
         new_rows = rows.join(existing.select(*keys).distinct(), keys, "left_anti")
-    writer_input = new_rows.hint("rebalance", *partition_by) if partition_by else new_rows
+    _append(new_rows, path, partition_by)
+
+
+def _append(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    writer_input = rows.hint("rebalance", *partition_by) if partition_by else rows
     writer = writer_input.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def append_revisions(
+    spark: SparkSession, rows: DataFrame, path: str, key: str, revision: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Append the rows whose key isn't in the table yet, or only in earlier revisions.
+
+    ``revision`` is a column that grows with every new form of a record, null for records that
+    never change. ``rows`` has one row per key. The table is read for its keys and revisions only.
+    """
+    stored = read_if_exists(spark, path)
+    if stored is not None:
+        latest = stored.select(key, F.col(revision).alias("_stored")).groupBy(key).agg(F.max("_stored").alias("_stored"))
+        known = latest.withColumn("_known", F.lit(True))
+        rows = rows.join(known, key, "left").filter(F.col("_known").isNull() | (F.col(revision) > F.col("_stored")))
+        rows = rows.drop("_known", "_stored")
+    _append(rows, path, partition_by)
+
+
+def latest_revisions(stored: DataFrame, key: str, revision: str) -> DataFrame:
+    """One row per key: of a record with revisions the latest. Records without any aren't shuffled."""
+    newest = Window.partitionBy(key).orderBy(F.col(revision).desc())
+    revised = stored.filter(F.col(revision).isNotNull()).withColumn("_age", F.row_number().over(newest))
+    return stored.filter(F.col(revision).isNull()).unionByName(revised.filter("_age = 1").drop("_age"))
+
+
 def conform(rows: DataFrame, schema: StructType, defaults: dict | None = None) -> DataFrame:
     """Rows in the column order and types of ``schema``.
 

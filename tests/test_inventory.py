@@ -63,15 +63,16 @@ def test_folder_manifest_and_screening(spark):
 
 def test_safe_names(spark):
     # File names made up for the test, including traversal attempts and a NUL byte.
-    names = ["../../etc/passwd.csv", "uploads/x/..\\evil name.xlsx", "a\x00b.csv", "dir/", "ok-file_1.XLS"]
+    names = ["../../etc/passwd.csv", "uploads/x/..\\evil name.xlsx", "a\x00b.csv", "dir/", "ok-file_1.XLS", ""]
     df = spark.createDataFrame([(n, 1) for n in names], "source_file string, length long")
     got = [(r["safe_name"], r["extension"], r["reject_reason"]) for r in landing.screen_files(df).collect()]
     assert got == [
-        ("passwd.csv", "csv", None),
-        ("evil_name.xlsx", "xlsx", None),
+        ("etc_passwd.csv", "csv", None),
+        ("uploads_x_evil_name.xlsx", "xlsx", None),
         ("ab.csv", "csv", None),
-        ("unknown_file", "unknown_file", "bad_extension"),
+        ("dir_", "", "bad_extension"),
         ("ok-file_1.XLS", "xls", None),
+        ("unknown_file", "", "bad_extension"),
     ]
 
 
