@@ -34,11 +34,17 @@ _TAG = re.compile(
 )
 _MARKS = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_SKIPPED = frozenset("script style noscript template svg iframe object textarea select title math audio video canvas".split())
+_SKIPPED = frozenset("script style noscript template svg iframe object textarea select title audio video canvas annotation annotation-xml".split())
+# A slash ends a tag only where it isn't part of an unquoted address.
+_CLOSED = re.compile(r"""(?:^|[\s"'])/\Z""")
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meta link nobr q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr html head base".split()
+    "strike strong sub sup time tt u var wbr html head base "
+    "math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable "
+    "mtd mtext mtr munder munderover semantics".split()
 )
+# Elements that texts are written with. A wrapper doesn't tell them apart, or each article would add to it.
+_TEXTUAL = frozenset("address blockquote figure h1 h2 h3 h4 h5 h6 hgroup ol p pre ul".split())
 _VOID = frozenset("br hr input area col embed param source track".split())
 # Elements nested deeper than this still part blocks of text but are no part of the tree.
 _DEEPEST = 120
@@ -55,27 +61,43 @@ _ASIDE = frozenset(
 )
 _COMMENTS = frozenset("comment comments commentlist disqus replies reply respond".split())
 _MAIN = frozenset("article content entry main post story".split())
+# Words that go with those in names such as share-buttons or related-posts.
+_PARTS = frozenset(
+    "area bar block body box button buttons container form group inner item items link links list outer panel posts region section text "
+    "thread top bottom left right wrap wrapper".split()
+)
 # Marks that tell what an element has or allows (has-sidebar, comments-open), not what it is.
 _STATE = re.compile(r"(?:has|with|without|no)(?:[-_]|(?=[A-Z])).*|.*[-_](?:open|opened|closed|enabled|disabled)")
 # Tags and words that stay beside the article however much text they hold: long menus and discussions are common.
 _FIRM_TAGS = _ASIDE_TAGS - {"form", "fieldset"}
+_ROLES = _ASIDE | _COMMENTS | _MAIN
 _FIRM = _COMMENTS | frozenset("breadcrumb breadcrumbs footer menu nav navbar navigation pager pagination related".split())
 
 
-def _describe(name: str, rest: str) -> tuple[str, bool, bool, bool]:
-    """Label of an element, whether its marks say that it is beside the article, and firmly so, and whether they name the article."""
-    words: list[str] = []
+def _describe(name: str, rest: str, above: list[dict]) -> tuple[str, bool, bool, bool]:
+    """Label of an element, whether its marks say that it is beside the article, and firmly so, and whether they name the article.
+
+    Headings and sections have ids made of their titles, so an id says nothing within an article
+    or on a text's own elements. Within what is marked as the article, a name counts only if all
+    its words tell what an element is: related-posts, but not related-work.
+    """
+    found: set[str] = set()
     firm = name in _FIRM_TAGS
-    for mark in _MARKS.finditer(rest) if rest and "=" in rest else ():
-        value = mark[2] or mark[3] or mark[4] or ""
-        own = [w.lower() for w in _WORDS.findall(value)]
-        words += own
-        if not firm and not _FIRM.isdisjoint(own):
-            firm = any(not _STATE.fullmatch(v) and not _FIRM.isdisjoint(w.lower() for w in _WORDS.findall(v)) for v in value.split())
-    found = frozenset(words)
+    marks = list(_MARKS.finditer(rest)) if "=" in rest else ()
+    named = bool(marks) and any(n["label"].split(".")[0] in _MAIN_TAGS for n in above)
+    within = named or (bool(marks) and any(n["main"] for n in above))
+    for mark in marks:
+        if mark[1].lower() == "id" and (named or name in _TEXTUAL):
+            continue
+        for value in (mark[2] or mark[3] or mark[4] or "").split():
+            own = {w.lower() for w in _WORDS.findall(value)}
+            if within and not own <= _ROLES | _PARTS:
+                continue
+            found |= own & _ROLES
+            firm = firm or (not _FIRM.isdisjoint(own) and not _STATE.fullmatch(value))
     main = name in _MAIN_TAGS or bool(found & _MAIN)
     aside = name != "body" and (name in _ASIDE_TAGS or bool(found & _COMMENTS) or (not main and bool(found & _ASIDE)))
-    return ".".join([name, *sorted(found)]), aside, aside and firm, main
+    return ".".join(["text" if name in _TEXTUAL else name, *sorted(found)]), aside, aside and firm, main
 
 
 def _lift_marks(root: dict, firm: set[int]) -> None:
@@ -149,7 +171,7 @@ def parse(html: str) -> tuple[dict, list[tuple[tuple[str, ...], bool, str]]]:
         if not name or (name in _INLINE and name != "body"):
             continue
         if name in _SKIPPED:
-            if not tag["end"] and not (tag["rest"] or "").endswith("/"):
+            if not tag["end"] and not _CLOSED.search(tag["rest"] or ""):
                 close = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I).search(html, at)
                 at = close.end() if close else len(html)
             continue
@@ -173,7 +195,7 @@ def parse(html: str) -> tuple[dict, list[tuple[tuple[str, ...], bool, str]]]:
         if len(stack) > _DEEPEST:
             deeper += 1
             continue
-        label, aside, firmly, main = _describe(name, tag["rest"] or "")
+        label, aside, firmly, main = _describe(name, tag["rest"] or "", stack)
         if name == "header" and not any(n["main"] for n in stack):
             aside = firmly = True
         node = {"label": label, "parts": [], "chars": 0, "text": None, "aside": aside, "main": main}
@@ -338,15 +360,15 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield pd.DataFrame({"host": pdf["host"], "main": [json.dumps(article_path(json.loads(w))) for w in pdf["wrapper"]]})
+            yield pd.DataFrame({"host": pdf["host"], "_main": [json.dumps(article_path(json.loads(w))) for w in pdf["wrapper"]]})
 
     wrappers = infer_wrappers(hosted.select(F.col("_host").alias("host"), F.col("_html").alias("html")))
     # Written, so that the join knows the table's size and needs no shuffle of pages while it is small.
-    chosen = written(wrappers.mapInPandas(choose, "host string, main string"), "wrappers")
+    chosen = written(wrappers.mapInPandas(choose, "host string, _main string"), "wrappers")
 
     def apply(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for html, main in batches:
             yield pd.Series([main_text(h, json.loads(m) if m else None) for h, m in zip(html, main)], dtype=object)
 
     joined = hosted.join(chosen.withColumnRenamed("host", "_site"), F.col("_host") == F.col("_site"), "left")
-    return joined.withColumn("main_text", F.pandas_udf(apply, "string")("_html", "main")).select(*pages.columns, "main_text")
+    return joined.withColumn("main_text", F.pandas_udf(apply, "string")("_html", "_main")).select(*pages.columns, "main_text")
