@@ -3,7 +3,7 @@
 A payload is never handled as one record: it is cut into chunks, each a row with the
 record's id and the chunk's number, and each chunk is a WARC record of its own (the
 standard's segments: ``WARC-Segment-Number``, ``continuation``). So a reader or writer
-holds one chunk at a time, however large the payload.
+holds one chunk at a time, however large the payload. Payloads that fit one chunk are plain records.
 
 Files are written and read with Spark's text source, split at the line that begins a
 record. A payload that holds this very line is cut inside it, so that the line never
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,20 +27,29 @@ from fieldpulse.session import ensure_on_executors
 CHUNK = 1 << 20
 # Payloads of fewer bytes are stored again rather than referred to.
 LEAST_SHARED = 1000
+# What a revisit record of this kind promises: the payload is the same, byte for byte.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_NO_ID = -(1 << 63)
 _BEGIN = "WARC/1.1\r\n"
 _BETWEEN = "\r\n\r\n" + _BEGIN
 
 
-def shared_payloads(pages: DataFrame, least_bytes: int = LEAST_SHARED) -> DataFrame:
-    """Payloads that several pages have: digest and the largest page id, which stores the payload."""
-    digests = pages.select("page_id", F.octet_length("html").alias("_bytes"), F.sha1(F.col("html").cast("binary")).alias("digest"))
-    return (
-        digests.where(F.col("_bytes") >= least_bytes)
-        .groupBy("digest")
-        .agg(F.count(F.lit(1)).alias("_pages"), F.max("page_id").alias("stored_by"))
-        .where(F.col("_pages") > 1)
-        .select("digest", "stored_by")
+def repeated_payloads(pages: DataFrame, least_bytes: int = LEAST_SHARED) -> DataFrame:
+    """Pages whose payload is stored by another one (the largest page id that has it): _page, digest, stored_by.
+
+    Only ids and digests are joined, so neither a common payload nor its text meets in one task.
+    """
+    digests = pages.where(F.octet_length("html") >= least_bytes).select(
+        F.coalesce("page_id", F.lit(_NO_ID)).alias("_page"), F.sha1(F.col("html").cast("binary")).alias("digest")
     )
+    shared = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("_pages"), F.max("_page").alias("stored_by")).where("_pages > 1")
+    return digests.distinct().join(shared.drop("_pages"), "digest").where("_page != stored_by")
+
+
+def _named_uuid(name: Column) -> Column:
+    """A name-based UUID (version 5)."""
+    h = F.sha1(name.cast("binary"))
+    return F.concat_ws("-", h.substr(1, 8), h.substr(9, 4), F.concat(F.lit("5"), h.substr(14, 3)), F.concat(F.lit("a"), h.substr(18, 3)), h.substr(21, 12))
 
 
 def _cuts(text: Column, chunk: int) -> Column:
@@ -66,27 +76,36 @@ def write_archives(pages: DataFrame, path: str, chunk: int = CHUNK, least_bytes:
     Every record carries the length and SHA-1 of the whole payload.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    shared = written(shared_payloads(pages, least_bytes), "warc-shared")
+    repeated = written(repeated_payloads(pages, least_bytes), "warc-repeated")
     rows = pages.withColumns(
-        {"digest": F.sha1(F.col("html").cast("binary")), "_bytes": F.octet_length("html"), "_record": F.expr("uuid()")}
-    ).join(shared, "digest", "left")
-    revisit = F.coalesce(~F.col("stored_by").eqNullSafe(F.col("page_id")) & F.col("stored_by").isNotNull(), F.lit(False))
-    chunks = rows.select(
-        "page_id", "url", "digest", "_bytes", "_record",
-        F.when(revisit, F.col("stored_by")).alias("_refers_to"),
-        revisit.alias("_revisit"),
-        F.posexplode(F.when(revisit, F.array(F.lit(""))).otherwise(_cuts(F.col("html"), chunk))).alias("_number", "_chunk"),
+        {
+            "_page": F.coalesce("page_id", F.lit(_NO_ID)), "digest": F.sha1(F.col("html").cast("binary")),
+            "_bytes": F.octet_length("html"), "_record": F.expr("uuid()"),
+        }
+    ).join(repeated, ["_page", "digest"], "left")
+    revisit = F.col("stored_by").isNotNull()
+    pieces = F.when(revisit, F.array(F.lit(""))).otherwise(_cuts(F.col("html"), chunk))
+    chunks = rows.withColumn("_pieces", pieces).select(
+        "page_id", "url", "digest", "_bytes", "_record", "stored_by", F.size("_pieces").alias("_of"), F.posexplode("_pieces").alias("_number", "_chunk")
     )
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
+    only = lambda condition, name, value: F.when(condition, line(name, value)).otherwise("")
+    record_id = lambda uuid: F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">"))
+    later, segment = F.col("_number") > 0, F.col("_number") + 1
+    own = F.when(later, _named_uuid(F.concat("_record", F.lit(":"), segment))).otherwise(F.col("_record"))
     one_line = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "")
+    written_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     head = F.concat(
-        line("WARC-Type", F.when(F.col("_revisit"), "revisit").when(F.col("_number") > 0, "continuation").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), "_record", F.lit(":"), F.col("_number") + 1, F.lit(">"))),
-        line("WARC-Segment-Origin-ID", F.concat(F.lit("<urn:uuid:"), "_record", F.lit(">"))),
-        line("WARC-Segment-Number", F.col("_number") + 1),
-        F.when(F.col("url").isNotNull(), line("WARC-Target-URI", one_line)).otherwise(""),
-        F.when(F.col("page_id").isNotNull(), line("Page-ID", F.col("page_id"))).otherwise(""),
-        F.when(F.col("_refers_to").isNotNull(), line("Refers-To-Page-ID", F.col("_refers_to"))).otherwise(""),
+        line("WARC-Type", F.when(revisit, "revisit").when(later, "continuation").otherwise("response")),
+        line("WARC-Record-ID", record_id(own)),
+        line("WARC-Date", F.lit(written_at)),
+        only(F.col("_of") > 1, "WARC-Segment-Number", segment),
+        only(later, "WARC-Segment-Origin-ID", record_id(F.col("_record"))),
+        only(later & (segment == F.col("_of")), "WARC-Segment-Total-Length", F.col("_bytes")),
+        only(revisit, "WARC-Profile", F.lit(SAME_PAYLOAD)),
+        only(F.col("url").isNotNull(), "WARC-Target-URI", one_line),
+        only(F.col("page_id").isNotNull(), "Page-ID", F.col("page_id")),
+        only(revisit, "Refers-To-Page-ID", F.col("stored_by")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         line("Payload-Length", F.col("_bytes")),
         line("Content-Type", F.lit("text/html; charset=utf-8")),
@@ -107,8 +126,8 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     field = lambda name: F.nullif(F.regexp_extract("_head", rf"\r\n{name}: ([^\r\n]*)\r\n", 1), F.lit(""))
     body = F.expr("decode(substring(encode(_body, 'UTF-8'), 1, int(_length)), 'UTF-8')")
     return parts.withColumn("_length", field("Content-Length").cast("long")).select(
-        field("WARC-Segment-Origin-ID").alias("record_id"),
-        field("WARC-Segment-Number").cast("int").alias("chunk_number"),
+        F.coalesce(field("WARC-Segment-Origin-ID"), field("WARC-Record-ID")).alias("record_id"),
+        F.coalesce(field("WARC-Segment-Number").cast("int"), F.lit(1)).alias("chunk_number"),
         field("WARC-Type").alias("record_type"),
         field("WARC-Target-URI").alias("url"),
         field("Page-ID").cast("long").alias("page_id"),
