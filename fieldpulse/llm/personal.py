@@ -48,6 +48,8 @@ _BEFORE = {
     "phone": "phone|tel|call|mobile|cell|fax|contact|whatsapp",
 }
 _MISLEADING = "version|isbn|issn|order|invoice|build|serial|chapter|section|page|ref"
+# Spans of one text that are handled at once.
+_GROUP = 100
 _CONTEXT = 24
 _SPAN = "array<struct<start: int, kind: int, end: int, votes: array<int>>>"
 VOTERS = 5
@@ -96,8 +98,16 @@ def _votes(kind: str, strict: bool, value: Column, before: Column) -> Column:
     )
 
 
-def _spans(found: str, gaps: str, kind: str, strict: bool) -> Column:
-    """Places of the matches ``found``, from the lengths of the texts between them."""
+def _in_groups(items: Column) -> Column:
+    """An array in groups of up to ``_GROUP``: what is built item by item is copied each time, so it must stay short."""
+    groups = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / _GROUP).cast("int"))
+    return F.when(F.size(items) > 0, F.transform(groups, lambda i: F.slice(items, i * _GROUP + 1, F.lit(_GROUP))))
+
+
+def _spans(matches: str, kind: str, strict: bool) -> Column:
+    """Places of the ``matches``, from the lengths of the texts between them."""
+    none = F.array().cast(_SPAN)
+
     def add(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["value"])
@@ -106,12 +116,17 @@ def _spans(found: str, gaps: str, kind: str, strict: bool) -> Column:
             start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
             _votes(kind, strict, x["value"], before).alias("votes"),
         )
-        kept = F.when(_valid(kind, x["value"]), F.array(span)).otherwise(F.array().cast(_SPAN))
+        kept = F.when(_valid(kind, x["value"]), F.array(span)).otherwise(none)
         return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
 
-    matches = F.filter(F.arrays_zip(F.col(found).alias("value"), F.col(gaps).alias("gap")), lambda x: x["value"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.coalesce(F.aggregate(matches, start, add)["spans"], F.array().cast(_SPAN))
+    def add_group(state: Column, group: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), none.alias("spans"))
+        return F.aggregate(
+            group, start, add, lambda done: F.struct(done["at"].alias("at"), F.concat(state["groups"], F.array(done["spans"])).alias("groups"))
+        )
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("groups"))
+    return F.coalesce(F.flatten(F.aggregate(_in_groups(F.col(matches)), start, add_group)["groups"]), none)
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
@@ -121,15 +136,17 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     """
     patterns = [(k, True, p) for k, p in STRICT.items()] + [(k, False, p) for k, p in LOOSE.items()]
     text = F.coalesce("text", F.lit(""))
-    columns, merged = {}, {True: [], False: []}
+    columns, matches, merged = {}, {}, {True: [], False: []}
     for n, (kind, strict, pattern) in enumerate(patterns):
         hint = _HINTS.get((kind, strict))
         worth = F.contains(text, F.lit(hint)) if hint else F.rlike(text, F.lit("[0-9]"))
         columns[f"_found{n}"] = F.when(worth, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
         columns[f"_gaps{n}"] = F.when(worth, F.split(text, pattern, -1))
-        merged[strict].append(_spans(f"_found{n}", f"_gaps{n}", kind, strict))
+        both = F.arrays_zip(F.col(f"_found{n}").alias("value"), F.col(f"_gaps{n}").alias("gap"))
+        matches[f"_matches{n}"] = F.filter(both, lambda x: x["value"].isNotNull())
+        merged[strict].append(_spans(f"_matches{n}", kind, strict))
     spans = {"strict_spans": F.array_sort(F.concat(*merged[True])), "loose_spans": F.array_sort(F.concat(*merged[False]))}
-    return documents.withColumns(columns).withColumns(spans).drop(*columns)
+    return documents.withColumns(columns).withColumns(matches).withColumns(spans).drop(*columns, *matches)
 
 
 def _features(kind: int, votes) -> list[int]:
@@ -202,13 +219,24 @@ def masked(text: str, spans: str) -> Column:
     """The text with each span replaced by its kind, such as ``<email>``; overlapping spans become one."""
     names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
 
-    def add(state: Column, s: Column) -> Column:
-        gap = F.substring(F.col(text), state["at"] + 1, F.greatest(F.lit(0), s["start"] - state["at"]))
-        name = F.when(s["start"] >= state["at"], F.element_at(names, s["kind"] + 1)).otherwise("")
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], gap, name).alias("out"))
+    def add_group(state: Column, group: Column) -> Column:
+        # Finding a place in a text takes as long as the text before it, so each group has a part of its own.
+        first = state["at"]
+        until = F.greatest(first, F.array_max(F.transform(group, lambda s: s["end"])))
+        part = F.substring(F.col(text), first + 1, until - first)
+
+        def add(inner: Column, s: Column) -> Column:
+            gap = F.substring(inner["part"], inner["at"] - first + 1, F.greatest(F.lit(0), s["start"] - inner["at"]))
+            name = F.when(s["start"] >= inner["at"], F.element_at(names, s["kind"] + 1)).otherwise("")
+            return F.struct(F.greatest(inner["at"], s["end"]).alias("at"), inner["part"].alias("part"), F.concat(inner["out"], gap, name).alias("out"))
+
+        start = F.struct(first.alias("at"), part.alias("part"), F.lit("").alias("out"))
+        return F.aggregate(
+            group, start, add, lambda done: F.struct(done["at"].alias("at"), F.concat(state["out"], F.array(done["out"])).alias("out"))
+        )
 
     def finish(state: Column) -> Column:
-        return F.concat(state["out"], F.substring(F.col(text), state["at"] + 1, F.length(text)))
+        return F.concat(F.array_join(state["out"], ""), F.substring(F.col(text), state["at"] + 1, F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, finish)).otherwise(F.col(text))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    return F.when(F.size(spans) > 0, F.aggregate(_in_groups(F.col(spans)), start, add_group, finish)).otherwise(F.col(text))
