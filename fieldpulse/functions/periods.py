@@ -25,3 +25,22 @@ def calendar_quarter(period: Column | str) -> Column:
         .when(text.rlike(quarter_first), F.concat(part(quarter_first, 2), F.lit("-Q"), part(quarter_first, 1)))
         .when(text.rlike(month_first), F.concat(part(month_first, 2), F.lit("-Q"), F.ceil(month / 3).cast("string")))
     )
+
+
+def quarter_number(quarter: Column | str) -> Column:
+    """Quarters since year 0, so that neighbours differ by 1, of a quarter written ``2025-Q3``."""
+    text = col_of(quarter)
+    return F.left(text, F.lit(4)).cast("int") * 4 + F.right(text, F.lit(1)).cast("int") - 1
+
+
+def quarter_name(number: Column | str) -> Column:
+    """The quarter with a ``quarter_number``, written ``2025-Q3``."""
+    number = col_of(number)
+    return F.concat(F.lpad(F.floor(number / 4).cast("string"), 4, "0"), F.lit("-Q"), (number % 4 + 1).cast("string"))
+
+
+def quarter_end(number: Column | str) -> Column:
+    """The first instant of the next quarter, in UTC."""
+    following = col_of(number) + 1
+    first_day = F.make_date(F.floor(following / 4).cast("int"), (following % 4 * 3 + 1).cast("int"), F.lit(1))
+    return F.timestamp_seconds(F.unix_date(first_day).cast("long") * 86400)

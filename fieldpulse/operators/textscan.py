@@ -1,8 +1,8 @@
 """Rule scans over text: personal data, hard-coded secrets and risky code.
 
 Texts are a table ``(source_table, doc_id, text[, source])``. Each rule family becomes
-one array of ``when(rlike)`` rule names, compacted and exploded, so every text is read
-once per family and no matched text is ever output. Repeated ``doc_id`` rows give one
+part of one array of ``when(rlike)`` findings, compacted and exploded, so every text is read
+once, whatever the families asked for, and no matched text is ever output. Repeated ``doc_id`` rows give one
 finding per rule (a distinct over the narrow finding rows).
 """
 
@@ -46,61 +46,59 @@ def texts_from(documents: DataFrame | None = None, audit_logs: DataFrame | None
     return spread(out)
 
 
-def _scan(texts: DataFrame, rules, flags: str) -> DataFrame:
-    hits = F.array_compact(
-        F.array(*[F.when(F.col("text").rlike(flags + pattern), F.lit(rule)) for rule, pattern in rules])
-    )
-    return (
-        texts.filter(F.col("text").isNotNull())
-        .select("source_table", "doc_id", F.explode(hits).alias("rule"))
-        .distinct()
-    )
+def _finding(family: str, rule, severity: str):
+    return F.struct(F.lit(family).alias("family"), rule.alias("rule"), F.lit(severity).alias("severity"))
+
+
+def _matching(family: str, rules, flags: str, severity: str) -> list:
+    """A finding for each rule that the text matches, else null."""
+    return [F.when(F.col("text").rlike(flags + pattern), _finding(family, F.lit(rule), severity)) for rule, pattern in rules]
+
+
+def _first_matching() -> list:
+    """For each family of risky code the first rule that the text matches, unless its source is skipped."""
+    skipped = F.lit(False)
+    for s in SKIPPED_SOURCES:
+        skipped = skipped | F.coalesce(F.col("source").contains(s), F.lit(False))
+    found = []
+    for family, severity, rules in RISKY_RULES:
+        first = F.coalesce(*[F.when(F.col("text").rlike(_CASED + pattern), F.lit(rule)) for rule, pattern in rules])
+        found.append(F.when(~skipped & first.isNotNull(), _finding(family, first, severity)))
+    return found
+
+
+def _found(texts: DataFrame, findings: list) -> DataFrame:
+    hits = F.explode(F.array_compact(F.array(*findings))).alias("f")
+    return texts.filter(F.col("text").isNotNull()).select("source_table", "doc_id", hits).select("source_table", "doc_id", "f.*").distinct()
+
+
+def _sensitive() -> list:
+    return _matching("sensitive", SENSITIVE_TEXT_RULES, _CASELESS, "info")
+
+
+def _secrets() -> list:
+    return _matching("secret", SECRET_RULES, _CASED, "critical")
 
 
 def sensitive_text(texts: DataFrame) -> DataFrame:
     """Texts holding e-mail addresses, phone numbers, passwords, tokens or API keys."""
-    return _scan(texts, SENSITIVE_TEXT_RULES, _CASELESS)
+    return _found(texts, _sensitive()).select("source_table", "doc_id", "rule")
 
 
 def secret_scan(texts: DataFrame) -> DataFrame:
     """Texts that hard-code quoted secrets; every finding is critical."""
-    return _scan(texts, SECRET_RULES, _CASED).withColumn("severity", F.lit("critical"))
+    return _found(texts, _secrets()).select("source_table", "doc_id", "rule", "severity")
 
 
 def risky_patterns(texts: DataFrame) -> DataFrame:
     """First matching rule per family: string-built SQL (critical), unescaped HTML (medium)."""
-    skipped = F.lit(False)
-    for s in SKIPPED_SOURCES:
-        skipped = skipped | F.coalesce(F.col("source").contains(s), F.lit(False))
-    scanned = texts.filter(F.col("text").isNotNull() & ~skipped)
-    families = []
-    for family, severity, rules in RISKY_RULES:
-        first = F.lit(None).cast("string")
-        for rule, pattern in reversed(rules):
-            first = F.when(F.col("text").rlike(_CASED + pattern), F.lit(rule)).otherwise(first)
-        families.append(
-            F.struct(F.lit(family).alias("family"), first.alias("rule"), F.lit(severity).alias("severity"))
-        )
-    found = scanned.select("source_table", "doc_id", F.explode(F.array(*families)).alias("f"))
-    return (
-        found.filter(F.col("f.rule").isNotNull())
-        .select("source_table", "doc_id", "f.family", "f.rule", "f.severity")
-        .distinct()
-    )
+    return _found(texts, _first_matching())
 
 
 def security_findings(texts: DataFrame) -> DataFrame:
-    """All three families as one finding table with severities."""
-    sens = sensitive_text(texts).select(
-        "source_table", "doc_id", F.lit("sensitive").alias("family"), "rule", F.lit("info").alias("severity")
-    )
-    sec = secret_scan(texts).select(
-        "source_table", "doc_id", F.lit("secret").alias("family"), "rule", "severity"
-    )
-    risky = risky_patterns(texts).select(
-        "source_table", "doc_id", F.lit("risky").alias("family"), "rule", "severity"
-    )
-    return sens.unionByName(sec).unionByName(risky)
+    """The findings of all three scans, from one pass over the texts."""
+    risky = [f.withField("family", F.lit("risky")) for f in _first_matching()]
+    return _found(texts, [*_sensitive(), *_secrets(), *risky])
 
 
 def line_count(text):

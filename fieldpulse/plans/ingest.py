@@ -59,6 +59,18 @@ def survey_submission_ingest(
     return landed.select(*SURVEY_COLUMNS)
 
 
+def household_survey_run(spark: SparkSession, tables_dir: str, people_table: str | None = None) -> DataFrame:
+    """Append the household members of all submissions to a table of people, and count these pages' persons.
+
+    A person is known by submission and place in its list, so the same pages add nobody twice.
+    """
+    target = people_table or f"{new_run_dir(spark, 'household-survey')}/people"
+    latest = sv.latest_submissions(sv.flatten_submissions(read_table(spark, tables_dir, "survey_submissions")))
+    people = sv.household_members(latest)
+    append_new(spark, people, target, key=["submission_uuid", "person"])
+    return sv.people_by_place(people)
+
+
 def catalogue_resource_ingest(spark: SparkSession, tables_dir: str, indicators_table: str, sector: str = "") -> None:
     """Append the loadable resources of a catalogue dump to the indicators table, with their size as the value.
 

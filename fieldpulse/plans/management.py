@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpulse.functions.rules import ROLE_NAMES
 from fieldpulse.operators import budget as bud
+from fieldpulse.operators import integrity
 from fieldpulse.operators import logframe as lf
 from fieldpulse.operators import presence as pres
 from fieldpulse.operators import validation as val
+from fieldpulse.operators.access import sessions_from_logins
 from fieldpulse.session import new_run_dir
 from fieldpulse.sources.tables import read_table
 from fieldpulse.sources.writes import append_new, append_records
@@ -237,3 +240,26 @@ def record_load_run(spark: SparkSession, tables_dir: str, output_dir: str | None
         part = complete.select(F.lit(name).alias("table_name"), F.col("id").alias("record_id"), names(defaults).alias("defaulted"))
         loaded = part if loaded is None else loaded.unionByName(part)
     return loaded
+
+
+def reference_integrity_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check every link between the tables; records that point to nothing are written whole, in a folder per link."""
+    out = output_dir or new_run_dir(spark, "reference-integrity")
+    table = lambda name: read_table(spark, tables_dir, name)
+    logins, accounts = table("logins").distinct(), table("app_users").select("id")
+    links = [
+        (table("expenditure"), "expenditure", "budget_line_id", table("budget_lines").select("id")),
+        (table("logframe_entries"), "logframe_entries", "logframe_id", table("logframes").select("id")),
+        (table("logframe_entries"), "logframe_entries", "parent_id", table("logframe_entries").select("id")),
+        (table("user_roles"), "user_roles", "user_id", accounts),
+        (table("user_roles"), "user_roles", "assigned_by", accounts),
+        (table("user_roles"), "user_roles", "role_id", spark.createDataFrame([(r,) for r in ROLE_NAMES], "id bigint")),
+        (logins, "logins", "user_id", accounts),
+        (table("audit_logs"), "audit_logs", "user_id", accounts),
+        (table("audit_logs"), "audit_logs", "session_id", sessions_from_logins(logins).select("session_id")),
+        (table("budget_lines"), "budget_lines", "programme_name", table("logframes").select("programme_name")),
+    ]
+    for rows, name, column, targets in links:
+        integrity.dangling(rows, column, targets).write.mode("errorifexists").parquet(f"{out}/dangling/{name}.{column}")
+        integrity.link_summary(rows, name, column, targets).write.mode("append").parquet(f"{out}/links")
+    return spark.read.parquet(f"{out}/links")

@@ -9,7 +9,7 @@ from fieldpulse.operators import budget as bud
 from fieldpulse.operators import indicators as ind
 from fieldpulse.operators import quarters
 from fieldpulse.operators import reporting as rp
-from fieldpulse.operators import risk
+from fieldpulse.operators import response, risk
 from fieldpulse.session import new_run_dir
 from fieldpulse.sources.tables import read_table
 
@@ -81,3 +81,25 @@ def programme_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def programme_quarter_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = (read_table(spark, tables_dir, t) for t in ("indicator_obs", "logframes", "budget_lines", "expenditure"))
     return quarters.programme_quarter_review(*tables)
+
+
+def reporting_compliance_run(spark: SparkSession, tables_dir: str, grace_days: int = 30) -> DataFrame:
+    return quarters.reporting_compliance(_obs(spark, tables_dir), grace_days)
+
+
+def double_reporting_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quarters.double_reporting(_obs(spark, tables_dir))
+
+
+def response_gap_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return response.response_gaps(_obs(spark, tables_dir), read_table(spark, tables_dir, "three_w"))
+
+
+def presence_change_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the changes of presence and their number per place, quarter and kind; return the changes."""
+    out = output_dir or new_run_dir(spark, "presence-change")
+    response.presence_change(read_table(spark, tables_dir, "three_w")).write.mode("errorifexists").parquet(f"{out}/changes")
+    changes = spark.read.parquet(f"{out}/changes")
+    counts = changes.groupBy("admin1", "quarter", "change").agg(F.count(F.lit(1)).alias("organisations"))
+    counts.write.mode("errorifexists").parquet(f"{out}/changes_per_place")
+    return changes

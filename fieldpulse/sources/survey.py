@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from fieldpulse.functions.values import num
+from fieldpulse.functions.values import num, strip
 
 
 def _leaves(struct: StructType, prefix: str = ""):
@@ -165,3 +165,32 @@ def questions_from_form(forms: DataFrame) -> DataFrame:
         F.try_element_at(F.col("q.label"), F.lit(1)).alias("label"),
         F.col("q.type").alias("type"),
     )
+
+
+AGE_GROUPS = ((5, "0-4"), (18, "5-17"), (60, "18-59"))
+
+
+def household_members(latest: DataFrame) -> DataFrame:
+    """One row per person in the households of ``latest_submissions``, with place, sex and age group.
+
+    ``person`` is the person's place in the household's list. Sex and age that can't be read are 'unknown'.
+    """
+    people = latest.select(
+        F.col("_uuid").alias("submission_uuid"), F.col("admin1").alias("location"), F.posexplode("`household.members`").alias("person", "m")
+    ).filter(F.col("m").isNotNull())
+    sex, age = F.lower(strip("m.member_sex")), strip("m.member_age")
+    group = F.lit("60+")
+    for below, name in reversed(AGE_GROUPS):
+        group = F.when(age.try_cast("decimal(38,0)") < below, name).otherwise(group)
+    return people.select(
+        "submission_uuid", "person", "location",
+        F.when(sex.isin("f", "female"), "female").when(sex.isin("m", "male"), "male").otherwise("unknown").alias("sex"),
+        F.when(age.rlike(r"^[0-9]+\z"), group).otherwise("unknown").alias("age_group"),
+    )
+
+
+def people_by_place(people: DataFrame) -> DataFrame:
+    """Persons, and households with at least one of them, per place, sex and age group."""
+    return people.groupBy("location", "sex", "age_group").agg(
+        F.count(F.lit(1)).alias("people"), F.count_distinct("submission_uuid").alias("households")
+    )
