@@ -168,9 +168,11 @@ def report_briefs(obs: DataFrame, logframes: DataFrame, guidance: DataFrame | No
     and donor, and the risk counts, and one for every sector. ``guidance`` (donor, guidance)
     adds a row with the donor's writing guidance where it has one.
     """
-    frames = logframes.filter(F.col("programme_id").isNotNull()).groupBy("programme_id").agg(
-        F.min("programme_name").alias("programme_name"), F.min("donor").alias("donor")
-    )
+    # Name and donor come from one framework: the first by name, then donor, nulls last.
+    absent = lambda c: F.col(c).isNull().alias(f"no_{c}")
+    first = F.min(F.struct(absent("programme_name"), "programme_name", absent("donor"), "donor")).alias("f")
+    frames = logframes.filter(F.col("programme_id").isNotNull()).groupBy("programme_id").agg(first)
+    frames = frames.select("programme_id", "f.programme_name", "f.donor")
     risks = with_rule_risk(ind.analysed(obs)).groupBy("programme_id", "risk_level").count()
     percent = F.coalesce(F.format_string("%.1f%%", "pct_achievement"), F.lit("n/a"))
     parts = [

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldpulse.operators import integrity, textscan
 from fieldpulse.operators.quarters import double_reporting, reporting_compliance
+from fieldpulse.operators.reporting import report_briefs
 from fieldpulse.operators.response import presence_change, response_gaps
 from fieldpulse.plans import ingest, management
 
@@ -104,3 +105,10 @@ def test_all_findings_come_from_one_pass(spark):
         (1, "secret", "api_key", "critical"), (1, "sensitive", "api_key", "info"), (1, "sensitive", "email", "info")]
     assert both == 3
     assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
+def test_briefs_take_name_and_donor_from_one_framework(spark, sf0001):
+    obs = spark.read.parquet(f"{sf0001}/indicator_obs.parquet")
+    frames = spark.createDataFrame([(7, "Water", "Zeta Fund"), (7, "Wells", "Alpha Fund"), (7, None, "Aid"), (8, None, "Aid")], "programme_id long, programme_name string, donor string")
+    found = {r.programme_id: r.text for r in report_briefs(obs, frames).filter("section = 'programme'").collect()}
+    assert found == {7: "Water, Zeta Fund", 8: "Aid"}
