@@ -1,14 +1,16 @@
 """Nearest neighbours by inner product over learned partitions.
 
 The index is fitted on a bounded sample: its exact neighbour graph is cut into partitions of
-equal size so that neighbours stay together, and a softmax classifier learns to name a
-vector's partition. The classifier then files every vector of the table under its most
-probable partition and sends each query to several; the vectors found there are ranked by
-the exact inner product.
-
-A long vector can be the nearest although others point more in the query's direction. So the
-index sees each stored vector with one more coordinate that brings it to the length of the
-longest, and each query with a 0 there: the smaller the angle then, the larger the inner product.
+equal size so that neighbours stay together, and every vector of the table is filed under the
+partition whose centre is nearest. A softmax classifier learns in which partitions a vector's
+neighbours are and sends each query to the most probable ones; the vectors found there are
+ranked by the exact inner product.
+
+A long vector can be the nearest although others point more in the query's direction. So
+vectors are filed in groups of similar length, each with all partitions, and a query visits its
+partitions in every group. Within a group, a vector is filed with one more coordinate that
+brings it to the length of the group's longest, where a query would have a 0: the smaller the
+angle then, the larger the inner product.
 """
 
 from __future__ import annotations
@@ -21,45 +23,57 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldpulse.llm.common import written
 from fieldpulse.session import ensure_on_executors
 
 # Vectors that the graph and the classifier are fitted on.
 SAMPLE = 12_000
 GRAPH_NEIGHBOURS = 10
-# Vectors in a partition, about, and the least probability that a query's partitions hold together.
-PARTITION_ROWS = 2_000
+# There are half as many partitions as the square root of the table's rows, up to what the sample can tell apart.
 MOST_PARTITIONS = 1_024
-REACH = 0.995
+# Lengths in a group differ by a factor of 2 ** (1 / LENGTH_GROUPS) at most.
+LENGTH_GROUPS = 4
+# The part of a query's neighbours that its partitions are expected to hold.
+REACH = 0.97
 LEAST_PROBES = 3
 # Vectors that one task compares with a partition's queries at once.
 BLOCK_ROWS = 4_000
 
 
 @dataclass
-class Router:
+class Index:
+    # A column for each partition: its centre, and the weights by which queries are sent there.
+    centres: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
-    # Length of the longest stored vector.
-    longest: float
 
-    def probabilities(self, vectors: np.ndarray, stored: bool) -> np.ndarray:
-        logits = _unit(vectors, self.longest if stored else 0.0) @ self.weights + self.bias
-        e = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return e / e.sum(axis=1, keepdims=True)
+    def partitions(self, vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Where vectors are filed; ``lengths`` has the longest of each one's group."""
+        return (_unit(vectors, lengths) @ self.centres).argmax(axis=1)
 
+    def probabilities(self, queries: np.ndarray) -> np.ndarray:
+        """Which part of each query's neighbours is expected in each partition."""
+        return _softmax(queries / np.linalg.norm(queries, axis=1, keepdims=True) @ self.weights + self.bias)
 
-def _unit(vectors: np.ndarray, length: float) -> np.ndarray:
-    """The vectors with one more coordinate that brings shorter ones to ``length``, scaled to length 1."""
-    more = np.sqrt(np.maximum(length**2 - (vectors**2).sum(axis=1), 0))
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    e = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return e / e.sum(axis=1, keepdims=True)
+
+
+def _unit(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The vectors with one more coordinate that brings shorter ones to ``lengths``, scaled to length 1."""
+    more = np.sqrt(np.maximum(lengths**2 - (vectors**2).sum(axis=1), 0))
     longer = np.column_stack([vectors, more])
     return longer / np.linalg.norm(longer, axis=1, keepdims=True)
 
 
-def _graph(unit: np.ndarray, k: int) -> np.ndarray:
-    """The ``k`` nearest other rows of each row."""
-    found = np.empty((len(unit), k), np.int32)
-    for a in range(0, len(unit), 1024):
-        near = unit[a : a + 1024] @ unit.T
+def _graph(vectors: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` other rows with the largest inner product for each row."""
+    vectors = vectors.astype(np.float32)
+    found = np.empty((len(vectors), k), np.int32)
+    for a in range(0, len(vectors), 1024):
+        near = vectors[a : a + 1024] @ vectors.T
         near[np.arange(len(near)), np.arange(a, a + len(near))] = -np.inf
         found[a : a + 1024] = np.argpartition(-near, k - 1, axis=1)[:, :k]
     return found
@@ -96,20 +110,17 @@ def _partition(unit: np.ndarray, graph: np.ndarray, parts: int, rounds: int = 12
     return part
 
 
-def _router(unit: np.ndarray, part: np.ndarray, parts: int, longest: float, steps: int = 300) -> Router:
-    """Softmax regression from vectors to parts, by full-batch gradient descent with momentum."""
-    weights = 8.0 * np.stack([unit[part == p].mean(axis=0) if (part == p).any() else np.zeros(unit.shape[1]) for p in range(parts)], axis=1)
-    bias = np.zeros(parts)
+def _router(queries: np.ndarray, wanted: np.ndarray, steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and bias of a softmax regression from directions to shares of the parts, by gradient descent with momentum."""
+    weights = 8.0 * queries.T @ wanted / np.maximum(wanted.sum(axis=0), 1e-9)
+    bias = np.zeros(wanted.shape[1])
     speed_w, speed_b = np.zeros_like(weights), np.zeros_like(bias)
     for _ in range(steps):
-        logits = unit @ weights + bias
-        p = np.exp(logits - logits.max(axis=1, keepdims=True))
-        p /= p.sum(axis=1, keepdims=True)
-        p[np.arange(len(unit)), part] -= 1
-        speed_w = 0.9 * speed_w - 4.0 * (unit.T @ p / len(unit) + 1e-5 * weights)
-        speed_b = 0.9 * speed_b - 1.0 * p.mean(axis=0)
+        wrong = _softmax(queries @ weights + bias) - wanted
+        speed_w = 0.9 * speed_w - 4.0 * (queries.T @ wrong / len(queries) + 1e-5 * weights)
+        speed_b = 0.9 * speed_b - 1.0 * wrong.mean(axis=0)
         weights, bias = weights + speed_w, bias + speed_b
-    return Router(weights, bias, longest)
+    return weights, bias
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -120,18 +131,32 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def fit_router(vectors: DataFrame, rows: int, longest: float, sample: int = SAMPLE, partition_rows: int = PARTITION_ROWS) -> Router:
-    """Fit on the ``sample`` distinct vectors with the smallest hashes, for a table of ``rows`` vectors up to ``longest``."""
-    order = F.xxhash64("vector")
-    taken = vectors.select("vector").distinct().orderBy(order, "vector").limit(sample).collect()
-    data = np.array([r["vector"] for r in taken], np.float64)
-    parts = int(min(MOST_PARTITIONS, max(1, rows // partition_rows), max(1, len(data) // 8)))
+def fit_index(data: np.ndarray, lengths: np.ndarray, rows: int) -> Index:
+    """Fit on sampled vectors and the longest of each one's group, for a table of ``rows`` vectors."""
+    parts = int(min(MOST_PARTITIONS, max(1, np.sqrt(rows) // 2), max(1, len(data) // 8)))
     if parts == 1:
         width = data.shape[1] if len(data) else 1
-        return Router(np.zeros((width + 1, 1)), np.zeros(1), longest)
-    unit = _unit(data, longest)
-    part = _partition(unit, _graph(unit.astype(np.float32), min(GRAPH_NEIGHBOURS, len(unit) - 1)), parts)
-    return _router(unit, part, parts, longest)
+        return Index(np.zeros((width + 1, 1)), np.zeros((width, 1)), np.zeros(1))
+    unit, k = _unit(data, lengths), min(GRAPH_NEIGHBOURS, len(data) - 1)
+    part = _partition(unit, _graph(unit, k), parts)
+    centres = np.stack([unit[part == p].mean(axis=0) if (part == p).any() else np.zeros(unit.shape[1]) for p in range(parts)], axis=1)
+    index = Index(centres / np.maximum(np.linalg.norm(centres, axis=0), 1e-9), np.empty(0), np.empty(0))
+    # Where the neighbours of each vector are filed, were it a query.
+    near = index.partitions(data, lengths)[_graph(data / lengths.max(), k)]
+    wanted = np.zeros((len(data), parts))
+    np.add.at(wanted, (np.repeat(np.arange(len(data)), k), near.ravel()), 1 / k)
+    index.weights, index.bias = _router(data / np.linalg.norm(data, axis=1, keepdims=True), wanted)
+    return index
+
+
+def chosen_partitions(probabilities: np.ndarray, sizes: np.ndarray, k: int) -> list[np.ndarray]:
+    """The partitions that each query visits: likely enough together, with more than ``k`` vectors if there are."""
+    order = np.argsort(-probabilities, axis=1, kind="stable")
+    reached = np.cumsum(np.take_along_axis(probabilities, order, axis=1), axis=1)
+    short = (reached < REACH) | (np.cumsum(sizes[order], axis=1) <= k)
+    # What is short at one place is short at all earlier ones.
+    count = np.maximum(short.sum(axis=1) + 1, LEAST_PROBES)
+    return [o[:c] for o, c in zip(order, count)]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -140,39 +165,51 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Both tables have ``id`` and ``vector`` (arrays of one length). A row is no neighbour of a
     query with its own id; equal scores go to the smaller id; repeated rows of one id with
     one vector count once. Unusable vectors (see ``usable``) take no part. Every vector is
-    filed; large partitions are compared in blocks by several tasks.
+    filed; large partitions are compared in blocks by several tasks. A query gets ``k``
+    neighbours if there are so many rows with ids of their own.
     """
     spark = vectors.sparkSession
     ensure_on_executors(spark)
     vectors, queries = (usable(df).select("id", "vector").distinct() for df in (vectors, queries))
     queries = queries.toDF("query_id", "query")
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    table = vectors.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.max(square)).alias("longest")).first()
-    router = spark.sparkContext.broadcast(fit_router(vectors, table["rows"], table["longest"] or 0.0))  # MOST_PARTITIONS columns at most
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    # Rounded, so that vectors of length 1 are in one group whatever their last digits.
+    group = F.round(F.log2(F.greatest(length, F.lit(1e-150))) * LENGTH_GROUPS).cast("int")
+    vectors = written(vectors.withColumn("length", length).withColumn("group", group), "vectors")
+    groups = vectors.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), F.max("length").alias("longest")).collect()
+    longest = {g["group"]: g["longest"] for g in groups}  # a few thousand at most, as lengths are doubles
+    order = F.xxhash64("vector")
+    sample = vectors.select("vector", "group").distinct().orderBy(order, "vector").limit(SAMPLE).collect()
+    data, lengths = np.array([r["vector"] for r in sample], np.float64), np.array([longest[r["group"]] for r in sample])
+    fitted = fit_index(data, lengths, sum(g["rows"] for g in groups))
+    index = spark.sparkContext.broadcast(fitted)  # MOST_PARTITIONS columns at most
+
+    def file(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for column, group in batches:
+            parts = []
+            if len(column):
+                parts = index.value.partitions(np.stack(column.to_numpy()).astype(float), group.map(longest).to_numpy())
+            yield pd.Series(parts, dtype="int32")
 
-    def file(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for column in batches:
-            yield pd.Series(router.value.probabilities(np.stack(column.to_numpy()).astype(float), stored=True).argmax(axis=1)) if len(column) else pd.Series([], dtype="int32")
+    cell = ["group", "part"]
+    filed = written(vectors.withColumn("part", F.pandas_udf(file, "int")("vector", "group")).drop("length"), "filed-vectors")
+    blocks = filed.groupBy(*cell).agg(F.count(F.lit(1)).alias("rows"))
+    sizes = np.zeros(len(fitted.bias), np.int64)
+    for r in blocks.groupBy("part").agg(F.sum("rows").alias("rows")).collect():
+        sizes[r["part"]] = r["rows"]
 
     def send(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for column in batches:
-            chosen = []
-            if len(column):
-                p = router.value.probabilities(np.stack(column.to_numpy()).astype(float), stored=False)
-                order = np.argsort(-p, axis=1)
-                reached = np.cumsum(np.take_along_axis(p, order, axis=1), axis=1)
-                count = np.maximum((reached < REACH).sum(axis=1) + 1, LEAST_PROBES)
-                chosen = [o[:c] for o, c in zip(order, count)]
+            chosen = chosen_partitions(index.value.probabilities(np.stack(column.to_numpy()).astype(float)), sizes, k) if len(column) else []
             yield pd.Series(chosen, dtype=object)
 
-    filed = vectors.withColumn("part", F.pandas_udf(file, "int")("vector"))
-    blocks = filed.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    sent = queries.withColumn("part", F.explode(F.pandas_udf(send, "array<int>")("query")))
-    # One row per partition, so at most MOST_PARTITIONS rows.
-    filed = filed.join(F.broadcast(blocks), "part").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    to_block = F.broadcast(blocks.toDF("to", "count"))
-    sent = sent.join(to_block, F.col("part") == F.col("to")).select(
-        "query_id", "query", F.col("to"), F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("to_block")
+    # One row for each partition of a group.
+    blocks = blocks.select(*cell, F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks"))
+    filed = filed.join(F.broadcast(blocks), cell).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    to = ["to_group", "to_part"]
+    sent = queries.withColumn("to_part", F.explode(F.pandas_udf(send, "array<int>")("query")))
+    sent = sent.join(F.broadcast(blocks.toDF(*to, "count")), "to_part").select(
+        "query_id", "query", *to, F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("to_block")
     )
 
     def compare(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
@@ -202,8 +239,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         return pd.concat(out)
 
     found = (
-        filed.groupBy("part", "block")
-        .cogroup(sent.groupBy("to", "to_block"))
+        filed.groupBy(*cell, "block")
+        .cogroup(sent.groupBy(*to, "to_block"))
         .applyInPandas(compare, "query_id bigint, id bigint, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

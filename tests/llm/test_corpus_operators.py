@@ -272,7 +272,7 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark, monkeypatch):
     rows = [(i, v.tolist()) for i, v in enumerate(data)]
     odd = [(2000, None), (2001, [0.0] * 16), (2002, [float("nan")] * 16), (2003, [None] * 16), (5, data[5].tolist())]
     df = spark.createDataFrame([*rows, *odd], "id long, vector array<double>")
-    monkeypatch.setattr(neighbours.fit_router, "__defaults__", (1000, 100))
+    monkeypatch.setattr(neighbours, "SAMPLE", 1000)
     found = {}
     for r in neighbours.nearest(df, df.where("id % 20 = 0"), 10).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.id, r.score))
