@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpulse.operators import access as ac
+from fieldpulse.operators import incidents as inc
 from fieldpulse.session import new_run_dir
 from fieldpulse.sources.tables import read_table
 
@@ -95,6 +96,16 @@ def account_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ac.account_overview(_t(spark, tables_dir, "app_users"), _t(spark, tables_dir, "logins"), AS_OF)
 
 
+def access_incident_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None, gap_minutes: int = 30) -> DataFrame:
+    """Gather the security warnings about each account into incidents; write each warning with the start of its incident."""
+    out = output_dir or new_run_dir(spark, "incidents")
+    tables = [_t(spark, tables_dir, n) for n in ("logins", "audit_logs", "app_users", "user_roles")]
+    inc.account_warnings(*tables).write.mode("errorifexists").parquet(f"{out}/warnings")
+    with_starts = inc.with_incidents(spark.read.parquet(f"{out}/warnings"), gap_minutes)
+    with_starts.write.mode("errorifexists").parquet(f"{out}/incident_warnings")
+    return inc.incidents(spark.read.parquet(f"{out}/incident_warnings"))
+
+
 ERASURE_TABLES = ("app_users", "user_roles", "logins", "audit_logs")
 
 
