@@ -146,6 +146,22 @@ def _best_path(scores: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np
     return labels
 
 
+def _steps(scores: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """First words of the steps that a best path takes: single words, or runs of words that surely get one label.
+
+    Take a run of words that all fit language C best. A path that labels any of them C loses
+    nothing by labelling all of them so. One that labels none so would save two switches at most,
+    so it is no better if the words fit C better than any other language by that much together.
+    """
+    best = scores.argmax(axis=1)
+    first = np.concatenate([[True], (best[1:] != best[:-1]) | (text_of[1:] != text_of[:-1])])
+    if scores.shape[1] == 1:
+        return np.flatnonzero(first)
+    two = np.partition(scores, -2, axis=1)[:, -2:].astype(float)
+    sure = np.add.reduceat(two[:, 1] - two[:, 0], np.flatnonzero(first)) >= 2 * SWITCH
+    return np.flatnonzero(first | ~sure[np.cumsum(first) - 1])
+
+
 def _label(texts: list[str], model: LanguageModel) -> list[tuple[str, float, list[dict]]]:
     """Language, score and spans of each text."""
     script, lower = ta.tables()
@@ -166,9 +182,7 @@ def _label(texts: list[str], model: LanguageModel) -> list[tuple[str, float, lis
     allowed = model.scripts[of[starts]]
     letters = np.where(allowed | ~allowed.any(axis=1, keepdims=True), letters, np.float32(-1e6))
     text_of = np.searchsorted(offsets, starts, "right") - 1
-    # Within a run of words that one language fits best, no best path switches: such a run is one step.
-    best = letters.argmax(axis=1)
-    begins = np.flatnonzero(np.concatenate([[True], (best[1:] != best[:-1]) | (text_of[1:] != text_of[:-1])]))
+    begins = _steps(letters, text_of)
     steps = np.add.reduceat(letters.astype(float), begins, axis=0)
     counts = np.bincount(text_of[begins], minlength=len(texts))
     labels = _best_path(steps, np.cumsum(counts) - counts, counts)
