@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+    """The training sequences in pieces: the token ids of each piece of each document, and where it lies."""
     return packing.pack(docs)
 
 

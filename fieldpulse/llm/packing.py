@@ -39,7 +39,7 @@ LINEAR, QUADRATIC = 1.0, 1.0 / 2048
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPECIAL = "<|endoftext|>"
 PIECES = (
-    "piece_start bigint, piece_tokens bigint, piece_crc32 bigint, document_tokens bigint, "
+    "piece_start bigint, piece_tokens bigint, piece_ids array<int>, piece_crc32 bigint, document_tokens bigint, "
     "sequence_id bigint, sequence_offset bigint, sequence_tokens bigint"
 )
 
@@ -111,8 +111,9 @@ def place(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int,
 
 
 def pack(documents: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
-    """One row per piece: the columns of ``documents`` but ``text``, and where the piece lies.
+    """One row per piece: the columns of ``documents`` but ``text``, the piece's ids and where it lies.
 
+    The ``piece_ids`` of a sequence, in the order of ``sequence_offset``, are its training input.
     ``piece_start`` counts the document's ids before the piece, ``document_tokens`` all of
     them with the closing id; ``piece_crc32`` is the CRC-32 of the piece's ids as unsigned
     little-endian 32-bit numbers. A null or empty text is the closing id alone. Repeated
@@ -128,13 +129,14 @@ def pack(documents: DataFrame, tokenizer_dir: str | None = None, capacity: int =
         pieces = place([len(x) for x in ids], capacity)
         table = np.array(pieces, np.int64).reshape(-1, 5)
         held = np.bincount(table[:, 3], table[:, 2]).astype(np.int64)
-        crc = [zlib.crc32(ids[d][s : s + n].astype("<u4").tobytes()) for d, s, n, _, _ in pieces]
+        parts = [ids[d][s : s + n] for d, s, n, _, _ in pieces]
         return pd.DataFrame(
             {
                 "_row": [rows[d] for d in table[:, 0]],
                 "piece_start": table[:, 1],
                 "piece_tokens": table[:, 2],
-                "piece_crc32": crc,
+                "piece_ids": [x.view(np.int32) for x in parts],
+                "piece_crc32": [zlib.crc32(x.astype("<u4").tobytes()) for x in parts],
                 "document_tokens": [len(ids[d]) for d in table[:, 0]],
                 "sequence_id": table[:, 3] + first,
                 "sequence_offset": table[:, 4],
