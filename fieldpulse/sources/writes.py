@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldpulse.session import new_run_dir
+
+# Rows of one partition value that a single task writes.
+ROWS_PER_TASK = 1_000_000
+
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -25,6 +30,41 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def staged(rows: DataFrame, label: str) -> DataFrame:
+    """Rows computed once, written as a plain table to the shared folder and read back."""
+    path = new_run_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def dealt(rows: DataFrame, *columns) -> DataFrame:
+    """Rows with equal ``columns`` in one partition, over enough partitions to keep every core busy.
+
+    Creating a folder with its file takes longer than writing a few rows to it. Adaptive
+    execution sizes partitions by bytes and would leave thousands of small files to one task;
+    it keeps a given number of partitions.
+    """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *columns)
+
+
+def write_by_value(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Write rows to a new table with one folder per value of ``column``; return them from a plain copy.
+
+    A value is written by one task, or by several when it has more than ``ROWS_PER_TASK`` rows.
+    Whoever reads all values is quicker with the copy, which has few files.
+    """
+    plain = staged(rows, "rows")
+    large = plain.groupBy(column).count().filter(F.col("count") > ROWS_PER_TASK)
+    # Short by construction: one row for every million rows at most.
+    tasks = large.select(column, F.ceil(F.col("count") / ROWS_PER_TASK).alias("_tasks"))
+    share = F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("_tasks")), F.lit(0))
+    placed = dealt(plain.join(F.broadcast(tasks), column, "left").withColumn("_share", share), column, "_share")
+    placed.select(*rows.columns).write.mode("errorifexists").partitionBy(column).parquet(path)
+    return plain
+
+
 def append_new(
     spark: SparkSession,
     rows: DataFrame,
