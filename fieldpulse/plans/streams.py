@@ -180,6 +180,8 @@ def lockout_batch(logins: DataFrame) -> DataFrame:
 
 
 FILE_BUCKETS = 64
+# Rows that one task of the quality monitor compares to find copies and duplicates.
+TASK_ROWS = 100_000
 MONITOR_COLUMNS = (
     "source_file string, rows_before bigint, completeness double, uniqueness double, quality_score double, "
     "quality_grade string, scored_at timestamp, band string"
@@ -191,8 +193,16 @@ def _monitor_batch(spark: SparkSession, out: str):
 
     bucket = F.pmod(F.xxhash64("source_file"), F.lit(FILE_BUCKETS))
 
+    def tasks(rows: DataFrame) -> int:
+        return max(spark.sparkContext.defaultParallelism, -(-rows.count() // TASK_ROWS))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        narrow = q.fingerprint_rows(batch, keep=["programme_id", "uploaded_at"]).withColumn("file_bucket", bucket)
+        # Rows are dealt out before copies are looked for: a task that did so for all rows it
+        # scans would hold as many as fit a file split. Each task writes to few buckets.
+        parts = tasks(batch)
+        share = F.pmod(F.xxhash64("obs_id"), F.lit(-(-parts // FILE_BUCKETS)))
+        narrow = q.narrow_rows(batch, keep=["programme_id", "uploaded_at"]).withColumns({"file_bucket": bucket, "_share": share})
+        narrow = narrow.repartition(parts, "file_bucket", "_share").distinct().drop("_share")
         write_batch(spark, narrow, rows_table, batch_id, partition_by=["file_bucket"])
         touched = batch.select("source_file").distinct()
         # At most FILE_BUCKETS small values: the buckets to read back, so the rows of
@@ -200,8 +210,9 @@ def _monitor_batch(spark: SparkSession, out: str):
         buckets = [r[0] for r in touched.select(bucket).distinct().collect()]
         rows = read_committed(spark, rows_table).filter(F.col("file_bucket").isin(buckets)).drop("batch_id")
         # Every row of a touched file, whichever batch brought it; copies count once.
-        file_rows = rows.join(touched, "source_file", "left_semi").distinct()
-        scores = q.service_score(q.stats_from_rows(file_rows))
+        file_rows = rows.join(touched, "source_file", "left_semi")
+        once = file_rows.repartition(tasks(rows), "source_file", "_fp1", "_fp2").distinct()
+        scores = q.service_score(q.stats_from_rows(once))
         meta = file_rows.groupBy("source_file").agg(
             F.max("uploaded_at").alias("scored_at"), F.min("programme_id").alias("programme_id")
         )

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from fieldpulse.plans import reporting
+from fieldpulse.plans import reporting, streams
 from fieldpulse.sources import writes
 
 
@@ -41,3 +41,12 @@ def test_a_large_value_is_written_by_several_tasks(spark, scratch_dir, monkeypat
     assert writes.write_by_value(rows, f"{scratch_dir}/out", "value").count() == 1000
     assert spark.read.parquet(f"{scratch_dir}/out").groupBy("value").count().orderBy("value").collect() == [(1, 990), (2, 10)]
     assert len(part_numbers(f"{scratch_dir}/out/value=1")) > 2
+
+
+def test_the_monitor_shares_one_large_file_among_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streams, "TASK_ROWS", 10)
+    landed(spark, scratch_dir, 2000, 1)
+    score = streams.quality_monitor_stream(spark, scratch_dir, f"{scratch_dir}/out").collect()
+    assert [(r.source_file, r.rows_before, r.quality_score) for r in score] == [("a.csv", 2000, 1.0)]
+    stored = spark.read.parquet(f"{scratch_dir}/out/file_rows").groupBy(F.input_file_name()).count()
+    assert stored.agg(F.max("count")).first()[0] < 1000
