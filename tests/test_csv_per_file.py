@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from fieldpulse.operators import cleaning
 from fieldpulse.sources import csv_files
 
 
@@ -51,3 +52,12 @@ def test_folders_are_listed_by_few_tasks(spark):
     stages = [s for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
     assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
     assert read.count() == 300
+
+
+def test_cleaned_files_are_written_without_checksums(spark):
+    out = tempfile.mkdtemp(prefix="csv-")
+    rows = spark.createDataFrame([("../a.csv", " x"), ("../a.csv", None), ("b.csv", "y")], "source_file string, notes string")
+    cleaning.write_cleaned_csv(rows, f"{out}/cleaned")
+    assert len(glob.glob(f"{out}/cleaned/files/*/*.csv")) == 2 and not glob.glob(f"{out}/cleaned/files/*/.*.crc")
+    named = spark.read.option("header", True).csv(f"{out}/cleaned/files").join(spark.read.parquet(f"{out}/cleaned/manifest"), "file")
+    assert {(r.source_file, r.notes) for r in named.collect()} == {("../a.csv", "x"), ("../a.csv", None), ("b.csv", "y")}
