@@ -16,11 +16,11 @@ import base64
 import os
 import re
 import zlib
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,17 @@ PIECES = (
 )
 
 
+class _Words(dict):
+    """The ids of each word after a space, as bytes; words not met before are encoded when asked for."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = found = np.array(self._encode(" " + word), np.uint32).tobytes()
+        return found
+
+
 class Encoder:
     """Token ids of the vocabulary ``byte_bpe_50k`` in ``folder``.
 
@@ -60,7 +71,7 @@ class Encoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self._words = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        self._known: dict[str, list[int]] = {}
+        self._known = _Words(self._words.encode_ordinary)
         self._most = most_words
         self._gaps = re.compile(r"\s\s|\s\Z")
 
@@ -70,15 +81,10 @@ class Encoder:
         if self._gaps.search(text):
             return np.array(self._words.encode_ordinary(text), np.uint32)
         first, *rest = text.split(" ")
-        known = self._known
-        if len(known) > self._most:
-            known.clear()
-        new = set(rest).difference(known)
-        encode = self._words.encode_ordinary
-        for word in new:
-            known[word] = encode(" " + word)
-        ids = chain.from_iterable(map(known.__getitem__, rest))
-        return np.fromiter(chain(encode(first), ids), np.uint32)
+        if len(self._known) > self._most:
+            self._known.clear()
+        start = np.array(self._words.encode_ordinary(first), np.uint32).tobytes()
+        return np.frombuffer(start + b"".join(map(self._known.__getitem__, rest)), np.uint32)
 
 
 def place(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
@@ -125,41 +131,43 @@ def pack(documents: DataFrame, tokenizer_dir: str | None = None, capacity: int =
     kept = documents.drop("_row", *names).withColumn("_row", F.struct(*[c for c in documents.columns if c not in ("text", *names)]))
     row_type = kept.schema["_row"].dataType.simpleString()
 
-    def packed(rows: list, ids: list[np.ndarray], first: int) -> pd.DataFrame:
-        pieces = place([len(x) for x in ids], capacity)
-        table = np.array(pieces, np.int64).reshape(-1, 5)
+    def packed(rows: list[pa.StructArray], ids: list[np.ndarray], first: int) -> pa.RecordBatch:
+        lengths = np.array([len(x) for x in ids])
+        table = np.array(place(lengths.tolist(), capacity), np.int64).reshape(-1, 5)
         held = np.bincount(table[:, 3], table[:, 2]).astype(np.int64)
-        parts = [ids[d][s : s + n] for d, s, n, _, _ in pieces]
-        return pd.DataFrame(
-            {
-                "_row": [rows[d] for d in table[:, 0]],
-                "piece_start": table[:, 1],
-                "piece_tokens": table[:, 2],
-                "piece_ids": [x.view(np.int32) for x in parts],
-                "piece_crc32": [zlib.crc32(x.astype("<u4").tobytes()) for x in parts],
-                "document_tokens": [len(ids[d]) for d in table[:, 0]],
-                "sequence_id": table[:, 3] + first,
-                "sequence_offset": table[:, 4],
-                "sequence_tokens": held[table[:, 3]],
-            }
-        )
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [ids[d][s : s + n] for d, s, n, _, _ in table.tolist()]
+        ends = np.append(0, np.cumsum(table[:, 2])).astype(np.int32)
+        columns = [
+            pa.concat_arrays(rows).take(pa.array(table[:, 0])),
+            table[:, 1],
+            table[:, 2],
+            pa.ListArray.from_arrays(ends, np.concatenate(parts).view(np.int32)),
+            np.array([zlib.crc32(x.astype("<u4", copy=False)) for x in parts], np.int64),
+            lengths[table[:, 0]],
+            table[:, 3] + first,
+            table[:, 4],
+            held[table[:, 3]],
+        ]
+        return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["_row", *names])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Encoder(folder)
         first = TaskContext.get().partitionId() << 33
         rows, ids, tokens = [], [], 0
-        for pdf in batches:
-            for row, text in zip(pdf["_row"], pdf["text"]):
+        for batch in batches:
+            taken = 0
+            for i, text in enumerate(batch.column("text").to_pylist(), start=1):
                 found = np.append(encode(text or ""), np.uint32(END_ID))
-                rows.append(row)
                 ids.append(found)
                 tokens += len(found)
                 if tokens >= batch_tokens:
-                    out = packed(rows, ids, first)
-                    first = int(out["sequence_id"].max()) + 1
+                    out = packed([*rows, batch.column("_row")[taken:i]], ids, first)
+                    first = pc.max(out.column("sequence_id")).as_py() + 1
                     yield out
-                    rows, ids, tokens = [], [], 0
-        if rows:
+                    rows, ids, tokens, taken = [], [], 0, i
+            if taken < batch.num_rows:
+                rows.append(batch.column("_row")[taken:])
+        if ids:
             yield packed(rows, ids, first)
 
-    return kept.select("_row", "text").mapInPandas(run, f"_row {row_type}, {PIECES}").select("_row.*", *names)
+    return kept.select("_row", "text").mapInArrow(run, f"_row {row_type}, {PIECES}").select("_row.*", *names)
