@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -102,10 +104,18 @@ def typed_indicators(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def file_manifest(obs: DataFrame, cell_columns) -> DataFrame:
-    """One row per uploaded file with its size: UTF-8 bytes of its rows' cells."""
-    rows = obs.select("obs_id", "source_file", *cell_columns).distinct()
-    size = sum((text_bytes(c) for c in cell_columns), F.lit(0))
-    return rows.groupBy("source_file").agg(F.sum(size.cast("bigint")).alias("length"))
+    """One row per uploaded file with its size: UTF-8 bytes of its rows' cells, and number of rows.
+
+    Copies of a row are told by two 64-bit hashes of its cells, so no text crosses the shuffle.
+    """
+    size = sum((text_bytes(c) for c in cell_columns), F.lit(0)).cast("bigint")
+    # The hash skips nulls, so each cell comes with its own null flag.
+    cells = [part for c in cell_columns for part in (F.col(c).isNull(), F.col(c))]
+    hashes = [F.xxhash64(*cells).alias("_hash1"), F.xxhash64(F.lit("second"), *cells).alias("_hash2")]
+    rows = obs.select("obs_id", "source_file", size.alias("_size"), *hashes)
+    # Placed by file and id, the rows need no further shuffle for either count.
+    once = rows.repartition("source_file", "obs_id").distinct()
+    return once.groupBy("source_file").agg(F.sum("_size").alias("length"), F.count_distinct("obs_id").alias("original_rows"))
 
 
 def folder_manifest(spark, path: str) -> DataFrame:
@@ -127,14 +137,14 @@ def extension(name):
     return F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1))).otherwise("")
 
 
-def screen_files(manifest: DataFrame, limit_mib: int = 10) -> DataFrame:
-    """Safe name, extension and reject reason (bad extension, too large) per file."""
+def screen_files(manifest: DataFrame, limit_mib: int = 10, keep: Sequence[str] = ()) -> DataFrame:
+    """Safe name, extension and reject reason (bad extension, too large) per file, after the columns to ``keep``."""
     named = manifest.withColumn("safe_name", safe_name(F.col("source_file")))
     named = named.withColumn("extension", extension(F.col("safe_name")))
     reason = F.when(~F.col("extension").isin(*UPLOAD_EXTENSIONS), F.lit("bad_extension")).when(
         F.col("length") > limit_mib * 1048576, F.lit("too_large")
     )
     return named.select(
-        "source_file", "safe_name", "extension", F.col("length").cast("bigint").alias("length"),
+        *keep, "source_file", "safe_name", "extension", F.col("length").cast("bigint").alias("length"),
         reason.alias("reject_reason"),
     )
